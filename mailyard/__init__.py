@@ -16,6 +16,22 @@ Every public function takes and returns Spark DataFrames or Columns; paths
 and settings are arguments.
 """
 
+import sys
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions that run in Python workers (MIME walk, decoders) are pickled
+    # with their code, so executors need only PySpark, pandas and PyArrow,
+    # not an installed copy of this package.
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
