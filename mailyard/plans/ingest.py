@@ -96,7 +96,6 @@ class IngestInputs:
     zone: str = DEFAULT_ZONE
     as_of: str = DEFAULT_AS_OF  # local time of the run
     apply_cursor: bool = True
-    drop_flagged: bool = True  # skip feeds whose configuration is flagged
     stage_parsed: bool = True
     extra: dict = field(default_factory=dict)
 
@@ -123,11 +122,12 @@ def _first_part(parts: Column, pred) -> Column:
 class IngestRun:
     """Lazily built plan of one ingest run over ``IngestInputs``."""
 
-    def __init__(self, inputs: IngestInputs, feed_ids: list[int] | None = None):
+    def __init__(self, inputs: IngestInputs, feeds: DataFrame | None = None):
+        """``feeds`` narrows the run to some feeds (by default every feed)."""
         self.inputs = inputs
         self.spark = inputs.feeds.sparkSession
         self.session_zone = session_zone(self.spark)
-        self.feed_ids = feed_ids
+        self._feeds = feeds
 
     # ---------------------------------------------------------- messages
 
@@ -139,10 +139,7 @@ class IngestRun:
 
     @cached_property
     def feeds(self) -> DataFrame:
-        f = self.inputs.feeds
-        if self.feed_ids is not None:
-            f = f.where(F.col("feed_id").isin(self.feed_ids))
-        return f
+        return self._feeds if self._feeds is not None else self.inputs.feeds
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -153,9 +150,10 @@ class IngestRun:
 
     # -------------------------------------------------------- candidates
 
-    def _candidate(self, df: DataFrame, kind: Column, part_no: Column, name: Column, url: Column, payload: Column,
-                   stage_col: Column) -> DataFrame:
+    def _candidate(self, df: DataFrame, job: Column, kind: Column, part_no: Column, name: Column, url: Column,
+                   payload: Column, stage_col: Column) -> DataFrame:
         return df.select(
+            job.alias("job"),
             "feed_id",
             "message_id",
             "received_at",
@@ -185,7 +183,7 @@ class IngestRun:
             .when(F.col("p.error").isNotNull(), F.lit("decode"))
         )
         return self._candidate(
-            rows, F.lit("attachment"), F.col("p.part_no"), F.col("p.file_name"), F.lit(None).cast("string"),
+            rows, F.lit("attachments"), F.lit("attachment"), F.col("p.part_no"), F.col("p.file_name"), F.lit(None).cast("string"),
             F.col("p.payload"), stage_col,
         )
 
@@ -217,7 +215,7 @@ class IngestRun:
         ).where(~F.col("_skip"))
         stage_col = F.when(F.col("_url").isNull(), F.lit("link")).when(F.col("_name").isNull(), F.lit("timestamp"))
         return self._candidate(
-            rows, F.col("_kind"), F.col("_part"), F.col("_name"), F.col("_url"), F.lit(None).cast("binary"), stage_col
+            rows, F.when(has_html, F.lit("html_links")).otherwise(F.lit("text_links")), F.col("_kind"), F.col("_part"), F.col("_name"), F.col("_url"), F.lit(None).cast("binary"), stage_col
         )
 
     @cached_property
@@ -229,7 +227,7 @@ class IngestRun:
         name = F.concat(F.lower(F.trim(F.col("file_pattern"))), sent_time_text(F.col("date_header")))
         stage_col = F.when(url.isNull(), F.lit("link")).when(name.isNull(), F.lit("timestamp"))
         return self._candidate(
-            rows, F.lit("drive"), last.getField("part_no"), F.when(url.isNotNull(), name), url,
+            rows, F.lit("html_links"), F.lit("drive"), last.getField("part_no"), F.when(url.isNotNull(), name), url,
             F.lit(None).cast("binary"), stage_col,
         )
 
@@ -253,7 +251,7 @@ class IngestRun:
         url = F.col("link")
         stage_col = F.when(url.isNull(), F.lit("link"))
         return self._candidate(
-            rows, F.lit("bundle"), F.col("p.part_no"), url_file_name(url), url, F.lit(None).cast("binary"), stage_col
+            rows, F.lit("bundles"), F.lit("bundle"), F.col("p.part_no"), url_file_name(url), url, F.lit(None).cast("binary"), stage_col
         )
 
     @cached_property
@@ -290,24 +288,27 @@ class IngestRun:
 
     # ---------------------------------------------------------- fetch
 
-    @cached_property
-    def links(self) -> DataFrame:
+    @staticmethod
+    def link_counts(cands: DataFrame) -> DataFrame:
         """Distinct links to open, with the number of messages carrying each."""
         return (
-            self.new.where(F.col("url").isNotNull() & F.col("stage").isNull())
+            cands.where(F.col("url").isNotNull() & F.col("stage").isNull())
             .groupBy("url")
             .agg(F.countDistinct("message_id").alias("n_messages"))
         )
 
+    @cached_property
+    def links(self) -> DataFrame:
+        return self.link_counts(self.new)
+
     @cached_property
     def fetched(self) -> DataFrame:
         return fetch_from_table(self.links, self.inputs.remote)
 
-    @cached_property
-    def with_bytes(self) -> DataFrame:
-        """New candidates with their file bytes, or the fetch failure."""
-        f = self.fetched.select("url", F.col("content").alias("_content"), F.col("error").alias("_fetch_error"))
-        c = self.new.join(f, "url", "left")
+    def attach_bytes(self, cands: DataFrame, fetched: DataFrame) -> DataFrame:
+        """Candidates with their file bytes (attachment payload or fetched body), or the fetch failure."""
+        f = fetched.select("url", F.col("content").alias("_content"), F.col("error").alias("_fetch_error"))
+        c = cands.join(f, "url", "left")
         failed = F.col("url").isNotNull() & F.col("_fetch_error").isNotNull() & F.col("stage").isNull()
         return c.select(
             *[x for x in c.columns if x not in ("payload", "_content", "_fetch_error", "stage", "error")],
@@ -316,6 +317,16 @@ class IngestRun:
             F.when(failed, F.col("_fetch_error")).otherwise(F.col("error")).alias("error"),
         )
 
+    @cached_property
+    def with_bytes(self) -> DataFrame:
+        """New candidates with their bytes: links are fetched only for files not yet loaded."""
+        return self.attach_bytes(self.new, self.fetched)
+
+    @cached_property
+    def all_fetched(self) -> DataFrame:
+        """Every link found, fetched once, before the ledger check."""
+        return fetch_from_table(self.link_counts(self.with_feed), self.inputs.remote)
+
     # --------------------------------------------------------- decode
 
     KEY = ["feed_id", "message_id", "kind", "part_no"]
@@ -325,7 +336,10 @@ class IngestRun:
         """Status and record rows of single-table files (every kind but bundles)."""
         todo = self.with_bytes.where((F.col("kind") != "bundle") & F.col("stage").isNull())
         files = todo.select(*self.KEY, routing.decoder_for(F.col("file_type")).alias("_as"), F.col("content").alias("_bytes"))
-        return D.decode_files(files, "_as", "_bytes")
+        out = D.decode_files(files, "_as", "_bytes")
+        # Status and records both come from this one decode; staging it keeps
+        # every later step from decoding the same files again.
+        return stage(out) if self.inputs.stage_parsed else out
 
     @cached_property
     def file_status(self) -> DataFrame:
@@ -381,7 +395,8 @@ class IngestRun:
         members = self.bundle_members.where(
             (F.col("member_no") > 0) & ~F.col("member").endswith("/")
         ).select(*self.KEY, "member_no", "member", F.lit("sniff").alias("_as"), F.col("member_bytes").alias("_bytes"))
-        return D.decode_files(members, "_as", "_bytes")
+        out = D.decode_files(members, "_as", "_bytes")
+        return stage(out) if self.inputs.stage_parsed else out
 
     @cached_property
     def member_tables(self) -> DataFrame:
@@ -491,11 +506,12 @@ class IngestRun:
     def single_table_rows(self) -> DataFrame:
         """Data rows of loaded single-table files, renamed to the feed's output names."""
         files = self.loaded_files.where(F.col("kind") != "bundle").select(
-            *self.KEY, "destination", "file_name", "input_list", "output_list", "sent_at", "received_at", "if_exists"
+            *self.KEY, "job", "destination", "file_name", "input_list", "output_list", "sent_at", "received_at", "if_exists"
         )
         recs = self.decoded.where(F.col("row_no") > 0).select(*self.KEY, "row_no", "record")
         j = recs.join(files, self.KEY)
         return j.select(
+            "job",
             "destination",
             "feed_id",
             "message_id",
@@ -518,6 +534,7 @@ class IngestRun:
         recs = self.member_decoded.where(F.col("row_no") > 0).select(*self.KEY, "member_no", "row_no", "record")
         j = recs.join(tables, self.KEY + ["member_no"]).join(arch, self.KEY)
         return j.select(
+            F.lit("bundles").alias("job"),
             F.col("target").alias("destination"),
             "feed_id",
             "message_id",
@@ -546,25 +563,20 @@ class IngestRun:
         )
         return files.withColumn("_keep", keep).where("_keep").select("destination", "feed_id", "message_id", "file_name")
 
-    def landed(self, kinds: tuple[str, ...] | None = None) -> DataFrame:
-        """Rows each destination holds after the run."""
-        parts = [self.single_table_rows, self.bundle_rows]
-        rows = reduce(DataFrame.unionByName, parts)
-        if self.inputs.drop_flagged:
-            runnable = self.feeds.where(F.col("problem").isNull()).select("feed_id")
-            rows = rows.join(F.broadcast(runnable), "feed_id", "left_semi")
-        if kinds is not None:
-            rows = rows.where(self._kind_filter(kinds))
+    @cached_property
+    def data_rows(self) -> DataFrame:
+        """Data rows of every loaded file, before write modes pick the kept files."""
+        return self.single_table_rows.unionByName(self.bundle_rows)
+
+    def landed(self, jobs: tuple[str, ...] | None = None) -> DataFrame:
+        """Rows each destination holds after the run, for the given ingest jobs."""
+        rows = self.data_rows
+        if jobs is not None:
+            rows = rows.where(F.col("job").isin(*jobs))
         keep = self.kept_files(rows)
         out = rows.join(keep, ["destination", "feed_id", "message_id", "file_name"], "left_semi")
         return out.select("destination", "feed_id", "message_id", "file_name", "row_no", "record", "updated_datetime")
 
-    def _kind_filter(self, kinds) -> Column:
-        return F.col("feed_id").isin(self._feed_ids_of(kinds))
-
-    def _feed_ids_of(self, kinds) -> list:
-        return [r.feed_id for r in self.feeds.where(F.col("file_type").isin(*kinds)).select("feed_id").collect()]
-
     # ------------------------------------------------------------ views
 
     def dead_letters(self) -> DataFrame:
