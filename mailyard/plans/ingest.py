@@ -96,7 +96,7 @@ class IngestInputs:
     zone: str = DEFAULT_ZONE
     as_of: str = DEFAULT_AS_OF  # local time of the run
     apply_cursor: bool = True
-    stage_parsed: bool = True
+    stage_parsed: bool = True  # materialise reused intermediate results
     extra: dict = field(default_factory=dict)
 
     @classmethod
@@ -129,13 +129,17 @@ class IngestRun:
         self.session_zone = session_zone(self.spark)
         self._feeds = feeds
 
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialise a result that several later steps read, once per run."""
+        return stage(df, name) if self.inputs.stage_parsed else df
+
     # ---------------------------------------------------------- messages
 
     @cached_property
     def parsed(self) -> DataFrame:
         parsed = M.parse_messages(self.inputs.mailbox)
         parsed = parsed.withColumn("sent_at", mail_timestamp(F.col("date_header"), self.inputs.zone))
-        return stage(parsed) if self.inputs.stage_parsed else parsed
+        return self._keep(parsed, "parsed")
 
     @cached_property
     def feeds(self) -> DataFrame:
@@ -269,7 +273,7 @@ class IngestRun:
             "feed_id", "file_type", "ledger_name", "destination", "if_exists", "input_list", "output_list",
             "use_name_map", "notify", "problem",
         )
-        return self.candidates.join(routing.broadcast_feeds(f), "feed_id")
+        return self._keep(self.candidates.join(routing.broadcast_feeds(f), "feed_id"), "candidates")
 
     @cached_property
     def marked(self) -> DataFrame:
@@ -319,8 +323,11 @@ class IngestRun:
 
     @cached_property
     def with_bytes(self) -> DataFrame:
-        """New candidates with their bytes: links are fetched only for files not yet loaded."""
-        return self.attach_bytes(self.new, self.fetched)
+        """New candidates with their bytes: links are fetched only for files not yet loaded.
+
+        Materialised, so no later action fetches a link a second time.
+        """
+        return self._keep(self.attach_bytes(self.new, self.fetched), "fetched")
 
     @cached_property
     def all_fetched(self) -> DataFrame:
@@ -339,7 +346,7 @@ class IngestRun:
         out = D.decode_files(files, "_as", "_bytes")
         # Status and records both come from this one decode; staging it keeps
         # every later step from decoding the same files again.
-        return stage(out) if self.inputs.stage_parsed else out
+        return self._keep(out, "decoded")
 
     @cached_property
     def file_status(self) -> DataFrame:
@@ -388,7 +395,7 @@ class IngestRun:
         ok = self.bundle_archives.where(F.col("stage").isNull()).select(
             *self.KEY, "file_name", "received_at", "sent_at", "destination", "use_name_map", "content"
         )
-        return D.unzip_members(ok, "content")
+        return self._keep(D.unzip_members(ok, "content"), "members")
 
     @cached_property
     def member_decoded(self) -> DataFrame:
@@ -396,7 +403,7 @@ class IngestRun:
             (F.col("member_no") > 0) & ~F.col("member").endswith("/")
         ).select(*self.KEY, "member_no", "member", F.lit("sniff").alias("_as"), F.col("member_bytes").alias("_bytes"))
         out = D.decode_files(members, "_as", "_bytes")
-        return stage(out) if self.inputs.stage_parsed else out
+        return self._keep(out, "decoded")
 
     @cached_property
     def member_tables(self) -> DataFrame:
@@ -490,11 +497,11 @@ class IngestRun:
             .otherwise(F.lit("dead_letter"))
         )
         out = allc.withColumn("outcome", outcome)
-        return out.select(
+        return self._keep(out.select(
             "*",
             F.when(F.col("outcome") == "dead_letter", F.col("stage")).alias("failed_stage"),
             F.when(F.col("outcome") == "loaded", F.col("n_rows")).otherwise(F.lit(0)).cast(LongType()).alias("rows"),
-        )
+        ), "outcomes")
 
     @cached_property
     def loaded_files(self) -> DataFrame:

@@ -169,7 +169,7 @@ def run_batch(
     write, as a crash would; running the same ``batch_id`` again repairs it.
     """
     spark = run.spark
-    outcomes = stage(run.outcomes)
+    outcomes = run.outcomes
     if jobs is not None:
         outcomes = outcomes.where(F.col("job").isin(*jobs))
     landed = run.landed(jobs)

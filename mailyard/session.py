@@ -32,15 +32,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Used where one expensive result (parsed mail, fetched bytes) feeds
-    several actions: it is computed once, and a lost executor re-reads the
-    checkpoint instead of re-parsing the mailbox.
+    Used where one expensive result (parsed mail, decoded files) feeds
+    several actions: it is computed once, later reads prune columns, and a
+    lost executor re-reads the files instead of re-parsing the mailbox.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
