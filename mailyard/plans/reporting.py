@@ -302,3 +302,88 @@ def stringify(spark: SparkSession, base: str, flow: str = "payment_drop") -> Dat
         ]
     )
     return text.select("Date", F.inline(entries)).orderBy("Date", "position")
+
+
+# --------------------------------------------------------------- exports
+
+
+def write_export(wide: DataFrame, layout: R.Layout, path: str) -> None:
+    """A report as one header-led CSV, rows sorted by its keys, Date as text.
+
+    A report has one row per day (and cohort week): a few thousand rows at
+    most, so it is written as a single file, sorted by a range-partitioned
+    sort and coalesced only after sorting.
+    """
+    keys = list(layout.keys)
+    out = wide.select(
+        date_text(F.col("Date")).alias("Date"),
+        *[F.col(k) for k in keys[1:]],
+        *[F.col(f"`{c.name}`").cast("string").alias(c.name) for c in layout.columns],
+    )
+    out.orderBy(*keys).coalesce(1).write.mode("overwrite").option("header", True).option(
+        "emptyValue", ""
+    ).csv(path)
+
+
+def read_export(spark: SparkSession, path: str, layout: R.Layout) -> DataFrame:
+    """An export read back as text: one row per data line and field after the keys."""
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    keys = list(layout.keys)
+    names = text.columns
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("column"),
+                F.lit(i + 1).alias("position"),
+                F.coalesce(F.col(f"`{n}`"), F.lit("")).alias("value"),
+            )
+            for i, n in enumerate(names[len(keys):])
+        ]
+    )
+    return text.select(*keys, F.inline(entries))
+
+
+def export_report(spark: SparkSession, base: str, flow: str = "cart_to_payment", path: str | None = None) -> DataFrame:
+    """Export the e-mail segment report of one flow as CSV, replacing the previous export,
+    and return the export read back field by field."""
+    from mailyard.session import scratch_path
+
+    wide, layout = R.segment_report(_stats(spark, base, "email"), "email", flow)
+    path = path or scratch_path(spark, f"export-{flow}")
+    write_export(wide, layout, path)
+    return read_export(spark, path, layout)
+
+
+def publish_reports(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rebuild every campaign report, export each as CSV, replace segment report tables.
+
+    One aggregate per channel builds the cells of every flow at once; each
+    report is then a pivot of its flow's cells.  All exports are written
+    before any table.  Returns one manifest row per report.
+    """
+    from mailyard.session import scratch_path
+
+    out = (out or scratch_path(spark, "reports")).rstrip("/")
+    built = []
+    for channel in ("email", "push", "sms"):
+        stats = _stats(spark, base, channel)
+        cells = R._persisted(R.segment_cells(stats, channel))
+        labels = R.collect_labels(cells, ["flow"])
+        for (flow,), labs in sorted(labels.items()):
+            layout = R.build_layout("segment", channel, labs)
+            wide = R.wide_report(cells.where(F.col("flow") == F.lit(flow)).drop("flow"), layout)
+            built.append((f"{flow}_{channel}", flow, channel, "segment", wide, layout))
+        wide, layout = R.cohort_report(stats, channel)
+        built.append((f"{R.COHORT_FLOW}_{channel}", R.COHORT_FLOW, channel, "cohort", wide, layout))
+    manifest = []
+    for report, flow, channel, kind, wide, layout in built:
+        wide = wide.persist()
+        write_export(wide, layout, f"{out}/exports/{report}")
+        manifest.append((report, flow, channel, kind, wide.count(), len(layout.names)))
+    for report, flow, channel, kind, wide, layout in built:
+        if kind == "segment":
+            wide.orderBy(*layout.keys).write.mode("overwrite").parquet(f"{out}/tables/reports.{report}")
+        wide.unpersist()
+    return spark.createDataFrame(
+        manifest, "report STRING, flow STRING, channel STRING, kind STRING, n_rows BIGINT, n_columns INT"
+    )
