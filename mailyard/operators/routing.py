@@ -38,7 +38,9 @@ def due_condition(as_of: str) -> Column:
 
     Daily: cursor date + gap days <= today and run hour <= hour.  Hourly: a
     cursor before today, or today with cursor hour + gap <= hour.  Other
-    run types are never due; an empty cursor means never run.
+    run types are never due; an empty cursor means never run.  A missing
+    gap or run hour counts as 0 (no wait), and a missing cursor hour on
+    today's date as due.
     """
     day, hour = as_of_parts(as_of)
     cursor = F.col("cursor_date")
