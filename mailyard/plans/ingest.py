@@ -97,6 +97,9 @@ class IngestInputs:
     as_of: str = DEFAULT_AS_OF  # local time of the run
     apply_cursor: bool = True
     stage_parsed: bool = True  # materialise reused intermediate results
+    # table, columns: the column list each already written table holds; bundle
+    # members are checked for drift against it, else against the run's first member
+    known_columns: DataFrame | None = None
     extra: dict = field(default_factory=dict)
 
     @classmethod
@@ -426,9 +429,18 @@ class IngestRun:
             F.when(use_map, F.col("mapped_name")).otherwise(F.col("derived")).alias("table_name"),
             use_map.alias("mapped"),
         )
-        table = F.concat(F.col("destination"), F.lit("."), F.col("table_name"))
-        w = Window.partitionBy("_table").orderBy("received_at", "message_id", "member_no")
-        s = s.withColumn("_table", table).withColumn("expected", F.first("cleaned").over(w))
+        s = s.withColumn("_table", F.concat(F.col("destination"), F.lit("."), F.col("table_name")))
+        # The expected header of a table: what it already holds, else its first member in
+        # mailbox order.  One row per table, aggregated map-side, so a hot table costs no more.
+        first = s.groupBy("_table").agg(
+            F.min_by("cleaned", F.struct("received_at", "message_id", "member_no")).alias("_first")
+        )
+        known = self.inputs.known_columns
+        if known is not None:
+            first = first.join(
+                known.select(F.col("table").alias("_table"), F.col("columns").alias("_known")), "_table", "left"
+            ).select("_table", F.coalesce("_known", "_first").alias("_first"))
+        s = s.join(first, "_table").withColumnRenamed("_first", "expected")
         drift = F.col("cleaned") != F.col("expected")
         return s.select(
             "*",

@@ -65,6 +65,10 @@ class Warehouse:
     def landed_log(self) -> str:
         return self.path("landed_log")
 
+    @property
+    def table_columns(self) -> str:
+        return self.path("table_columns")
+
     @property
     def alerts(self) -> str:
         return self.path("schema_alerts")
@@ -101,10 +105,19 @@ def prior_state(spark: SparkSession, wh: Warehouse, before_batch: int | None) ->
     ).select("feed_id", F.col("c.last_run_date").alias("s_date"), F.col("c.last_run_hour").alias("s_hour"))
 
 
+def prior_columns(spark: SparkSession, wh: Warehouse, before_batch: int) -> DataFrame | None:
+    """Column list of every table written before ``before_batch``: the one of its first write."""
+    if not T._exists(spark, wh.table_columns):
+        return None
+    c = spark.read.parquet(wh.table_columns).where(F.col("batch_id") < before_batch)
+    return c.groupBy("table").agg(F.min_by("columns", F.col("batch_id")).alias("columns"))
+
+
 def inputs_for_batch(spark: SparkSession, base: str, wh: Warehouse, batch_id: int, **kw) -> IngestInputs:
     """Inputs of batch ``batch_id``: the old ledgers plus entries written by earlier batches,
-    and feed cursors advanced by earlier batches."""
+    feed cursors advanced by earlier batches, and the columns of tables they wrote."""
     inputs = IngestInputs.from_tables(spark, base, **kw)
+    inputs.known_columns = prior_columns(spark, wh, batch_id)
     led = prior_ledger(spark, wh, batch_id)
     if led is not None:
         inputs.ledger = inputs.ledger.select("ledger_name", "file_name").unionByName(led)
@@ -177,6 +190,11 @@ def run_batch(
     staged = T.stage_rows(landed, wh.stage(batch_id))
     specs = table_specs(run, staged)
     written = T.write_tables(staged, specs, wh.tables, batch_id)
+    T.append_batch(
+        spark.createDataFrame([(t.table, t.columns) for t in specs], "table STRING, columns ARRAY<STRING>"),
+        wh.table_columns,
+        batch_id,
+    )
     T.append_batch(
         log.select(*LANDED_COLUMNS, "received_at", "part_no", "if_exists"), wh.landed_log, batch_id
     )

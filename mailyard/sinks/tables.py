@@ -40,14 +40,14 @@ def read_landed_table(spark: SparkSession, warehouse: str, table: str) -> DataFr
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the ``batch_id`` partition of the table at ``path``."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write ``df`` as the ``batch_id=<id>`` partition folder of the table at ``path``.
+
+    Overwriting exactly that folder makes a replayed batch replace its own
+    rows.  Writing the folder directly (not through ``partitionBy``) keeps a
+    schema-bearing file even for a batch with no rows, so the table stays
+    readable after a run that found nothing new.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 @dataclass
@@ -60,7 +60,8 @@ class TableSpec:
 def stage_rows(landed: DataFrame, stage_path: str) -> DataFrame:
     """Stage landed rows once, partitioned by destination, and read them back."""
     landed.write.mode("overwrite").partitionBy("destination").parquet(stage_path)
-    return landed.sparkSession.read.parquet(stage_path)
+    # An empty batch leaves no partition folders; the known schema keeps it readable.
+    return landed.sparkSession.read.schema(landed.schema).parquet(stage_path).select(*landed.columns)
 
 
 def as_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
