@@ -122,6 +122,31 @@ def _first_part(parts: Column, pred) -> Column:
     return F.get(F.filter(parts, pred), 0)
 
 
+def keep_by_mode(files: DataFrame) -> DataFrame:
+    """Files a destination keeps by write mode, from one row per file.
+
+    append keeps every file, replace the last in mailbox order, fail the
+    first.  The first and last file of each destination come from one
+    aggregate (combined map-side), so a destination holding most files
+    still costs one row per partition in the shuffle.
+    """
+    fid = F.struct("feed_id", "message_id", "file_name")
+    order = F.struct(*MAILBOX_ORDER)
+    ends = files.where(F.col("if_exists").isin("replace", "fail")).groupBy("destination").agg(
+        F.max_by(fid, order).alias("_last"), F.min_by(fid, order).alias("_first")
+    )
+    keep = (
+        F.when(F.col("if_exists") == "replace", F.coalesce(fid == F.col("_last"), F.lit(False)))
+        .when(F.col("if_exists") == "fail", F.coalesce(fid == F.col("_first"), F.lit(False)))
+        .otherwise(F.lit(True))
+    )
+    return (
+        files.join(ends, "destination", "left")
+        .where(keep)
+        .select("destination", "feed_id", "message_id", "file_name")
+    )
+
+
 class IngestRun:
     """Lazily built plan of one ingest run over ``IngestInputs``."""
 
@@ -285,8 +310,14 @@ class IngestRun:
         c = self.with_feed.join(known, ["ledger_name", "file_name"], "left").withColumn(
             "in_ledger", F.coalesce("in_ledger", F.lit(False))
         )
-        w = Window.partitionBy("feed_id", "in_ledger", "file_name").orderBy(*MAILBOX_ORDER)
-        return c.withColumn("first", ~F.col("in_ledger") & (F.row_number().over(w) == 1))
+        # Earliest new file per (feed, name) as an aggregate: its partial phase runs
+        # map-side, so a name resent a million times never lands whole in one task.
+        order = F.struct(*MAILBOX_ORDER)
+        name = F.coalesce(F.col("file_name"), F.lit("\u0000")).alias("_name")
+        firsts = c.where(~F.col("in_ledger")).groupBy("feed_id", name).agg(F.min(order).alias("_first_at"))
+        c = c.withColumn("_name", name).join(firsts, ["feed_id", "_name"], "left")
+        first = ~F.col("in_ledger") & F.coalesce(order == F.col("_first_at"), F.lit(False))
+        return c.withColumn("first", first).drop("_name", "_first_at")
 
     @cached_property
     def new(self) -> DataFrame:
@@ -496,19 +527,21 @@ class IngestRun:
         drop = [c for c in ("url", "first", "columns") if c in done.columns]
         allc = done.drop(*drop).unionByName(known.drop("url", "first"), allowMissingColumns=True)
         ok = F.col("stage").isNull() & ~F.col("in_ledger")
-        w = (
-            Window.partitionBy("feed_id", "file_name")
-            .orderBy(*MAILBOX_ORDER)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        prior = F.coalesce(F.max(F.when(ok & F.col("file_name").isNotNull(), F.lit(1))).over(w), F.lit(0)) > 0
+        # A file repeats an earlier good file of the same feed and name: compare with the
+        # earliest good one, found by a map-side-combined aggregate rather than a window.
+        order = F.struct(*MAILBOX_ORDER)
+        good = allc.where(ok & F.col("file_name").isNotNull()).groupBy("feed_id", "file_name").agg(
+            F.min(order).alias("_first_ok")
+        )
+        allc = allc.join(good, ["feed_id", "file_name"], "left")
+        prior = F.coalesce(F.col("_first_ok") < order, F.lit(False))
         outcome = (
             F.when(F.col("in_ledger"), F.lit("in_ledger"))
             .when(prior, F.lit("repeat"))
             .when(ok, F.lit("loaded"))
             .otherwise(F.lit("dead_letter"))
         )
-        out = allc.withColumn("outcome", outcome)
+        out = allc.withColumn("outcome", outcome).drop("_first_ok")
         return self._keep(out.select(
             "*",
             F.when(F.col("outcome") == "dead_letter", F.col("stage")).alias("failed_stage"),
@@ -573,14 +606,7 @@ class IngestRun:
         fail the first.  Decided on one row per file, never on data rows.
         """
         files = rows.select("destination", "feed_id", "message_id", "file_name", "received_at", "part_no", "if_exists").distinct()
-        last = Window.partitionBy("destination").orderBy(*[F.col(c).desc() for c in ("received_at", "message_id", "part_no")])
-        first = Window.partitionBy("destination").orderBy(*MAILBOX_ORDER)
-        keep = (
-            F.when(F.col("if_exists") == "replace", F.row_number().over(last) == 1)
-            .when(F.col("if_exists") == "fail", F.row_number().over(first) == 1)
-            .otherwise(F.lit(True))
-        )
-        return files.withColumn("_keep", keep).where("_keep").select("destination", "feed_id", "message_id", "file_name")
+        return keep_by_mode(files)
 
     @cached_property
     def data_rows(self) -> DataFrame:
