@@ -389,6 +389,31 @@ def write_with_fallback(spark: SparkSession, base: str, run_date: str | None = N
     )
 
 
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """Per feed: files loaded and their rows, files skipped (ledger or repeat), dead letters."""
+    return outcomes.groupBy("feed_id").agg(
+        F.count_if(F.col("outcome") == "loaded").alias("files_loaded"),
+        F.sum(F.when(F.col("outcome") == "loaded", F.col("rows")).otherwise(0)).cast(LongType()).alias("rows_loaded"),
+        F.count_if(F.col("outcome").isin("in_ledger", "repeat")).alias("files_skipped"),
+        F.count_if(F.col("outcome") == "dead_letter").alias("dead_letters"),
+    )
+
+
+def rerun_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """A second run straight after a first one over the same mailbox and feeds.
+
+    The first batch loads every runnable feed's new files and writes the
+    ledger; the second, reading that ledger, must find nothing new.  Per
+    feed, what the second run loaded, skipped and failed -- the cost and
+    the result of the no-news path every frequent schedule mostly takes.
+    """
+    wh = fresh_warehouse(spark, "rerun")
+    for batch_id in (1, 2):
+        inputs = inputs_for_batch(spark, base, wh, batch_id, apply_cursor=False)
+        out = run_batch(IngestRun(inputs, feeds=runnable(inputs.feeds)), wh, batch_id)
+    return stage(outcome_counts(out["outcomes"]), "rerun-counts")
+
+
 def scheduled_run(spark: SparkSession, base: str, wh: Warehouse, batch_id: int, as_of: str,
                   stop_after: str | None = None) -> DataFrame:
     """One scheduled run into ``wh``: due feeds at local ``as_of``, every kind of feed."""
@@ -398,13 +423,7 @@ def scheduled_run(spark: SparkSession, base: str, wh: Warehouse, batch_id: int,
     )
     run = IngestRun(inputs, feeds=feeds)
     out = run_batch(run, wh, batch_id, stop_after=stop_after)
-    o = out["outcomes"]
-    per_feed = o.groupBy("feed_id").agg(
-        F.count_if(F.col("outcome") == "loaded").alias("files_loaded"),
-        F.sum(F.when(F.col("outcome") == "loaded", F.col("rows")).otherwise(0)).cast(LongType()).alias("rows_loaded"),
-        F.count_if(F.col("outcome").isin("in_ledger", "repeat")).alias("files_skipped"),
-        F.count_if(F.col("outcome") == "dead_letter").alias("dead_letters"),
-    )
+    per_feed = outcome_counts(out["outcomes"])
     day, hour = routing.as_of_parts(as_of)
     loaded = F.coalesce(F.col("files_loaded"), F.lit(0)) > 0
     return feeds.select("feed_id", "cursor_date", "last_run_hour").join(per_feed, "feed_id", "left").select(
