@@ -81,7 +81,8 @@ def ledger_entries(lines: DataFrame) -> DataFrame:
     One trailing carriage return is removed; NULL and empty lines are
     skipped; case and other white space matter.
     """
-    name = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.col("line")
+    name = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     return (
         lines.select("ledger_name", name.alias("file_name"))
         .where(F.col("file_name").isNotNull() & (F.col("file_name") != ""))
