@@ -205,7 +205,7 @@ def first_member(data: bytes) -> tuple[str, bytes]:
         raise DecodeError("corrupt") from None
 
 
-# -------------------------------------------------------------- driver
+# ------------------------------------------------------------ dispatch
 
 
 def decode_one(kind: str, data: bytes | None):
