@@ -365,9 +365,11 @@ def publish_reports(spark: SparkSession, base: str, out: str | None = None) -> D
 
     out = (out or scratch_path(spark, "reports")).rstrip("/")
     built = []
+    shared = []
     for channel in ("email", "push", "sms"):
         stats = _stats(spark, base, channel)
         cells = R._persisted(R.segment_cells(stats, channel))
+        shared.append(cells)
         labels = R.collect_labels(cells, ["flow"])
         for (flow,), labs in sorted(labels.items()):
             layout = R.build_layout("segment", channel, labs)
@@ -384,6 +386,8 @@ def publish_reports(spark: SparkSession, base: str, out: str | None = None) -> D
         if kind == "segment":
             wide.orderBy(*layout.keys).write.mode("overwrite").parquet(f"{out}/tables/reports.{report}")
         wide.unpersist()
+    for cells in shared:
+        cells.unpersist()
     return spark.createDataFrame(
         manifest, "report STRING, flow STRING, channel STRING, kind STRING, n_rows BIGINT, n_columns INT"
     )
