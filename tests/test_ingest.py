@@ -2,8 +2,9 @@
 
 A rerun over the same mailbox must load nothing new; a batch stopped after
 any write and run again under its own id must leave what one clean run
-leaves; a stream fed the mailbox in several files, with a restart in the
-middle, must land exactly what one batch over the whole mailbox lands.
+leaves; a stream fed the mailbox in several files, with a restart or a
+crash in the middle, must land exactly what one batch over the whole
+mailbox lands.
 """
 
 import os
@@ -119,3 +120,49 @@ def test_stream_with_restart_equals_one_batch(spark, base, scratch_dir):
     assert sum(batch.values()) > 0
     batches = {r.batch_id for r in spark.read.parquet(wh.landed_log).select("batch_id").distinct().collect()}
     assert len(batches) >= 2
+
+
+def test_stream_batch_replayed_after_crash_adds_nothing(spark, base, scratch_dir):
+    staged = f"{scratch_dir}/staged"
+    source = f"{scratch_dir}/source"
+    os.makedirs(staged)
+    os.makedirs(source)
+    for path in split_mailbox(base, staged, 3):
+        os.link(path, f"{source}/{os.path.basename(path)}")
+    wh = Warehouse(f"{scratch_dir}/stream")
+    checkpoint = f"{scratch_dir}/stream-checkpoint"
+    crashed = []
+
+    def each(batch, batch_id):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            inputs = inputs_for_batch(spark, base, wh, batch_id + 1, apply_cursor=False)
+            inputs.mailbox = batch
+            # The data of the second batch is written, then the batch dies before its ledger.
+            run_batch(IngestRun(inputs, feeds=runnable(inputs.feeds)), wh, batch_id + 1, stop_after="data")
+        S.ingest_batch(spark, base, wh, batch, batch_id + 1)
+
+    def run_stream():
+        messages = (
+            spark.readStream.schema(S.MAIL_MESSAGES).format("parquet")
+            .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", 1).load(source)
+        )
+        q = (
+            messages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start()
+        )
+        try:
+            q.awaitTermination()
+        except Exception:
+            return False
+        return q.exception() is None
+
+    assert not run_stream()
+    assert crashed
+    assert run_stream()
+
+    whole = Warehouse(f"{scratch_dir}/whole")
+    one_batch(spark, base, whole, 1)
+    assert landed(S.landed_rows(spark, wh)) == landed(S.landed_rows(spark, whole))
+    ledger = [(r.ledger_name, r.file_name) for r in spark.read.parquet(wh.ledger).collect()]
+    assert len(ledger) == len(set(ledger))
