@@ -20,6 +20,21 @@ from mailyard.sources.feeds import ATTACHMENT_TYPES, BUNDLE_TYPE, DRIVE_TYPE, LI
 MAX_FEEDS = 100_000
 
 
+# Largest lookup side (feed settings, name map, feed state) sent to every task.
+SMALL_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The count stops at ``max_rows + 1`` rows.  Past the bound the join stays
+    an equi-join that Spark shuffles on its keys, so nothing unbounded is
+    ever copied to every task.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def broadcast_feeds(feeds: DataFrame, max_rows: int = MAX_FEEDS) -> DataFrame:
     n = feeds.limit(max_rows + 1).count()
     if n > max_rows:
