@@ -1,11 +1,14 @@
 """File decoders against independent readers over every attachment in the mailbox.
 
 CSV goes through a hand-written RFC 4180 reader; ZIP through the
-archive's own directory read with ``zipfile``.  Both are the slow,
-obvious way and share no code with the jobs.
+archive's own directory read with ``zipfile``; workbooks through a direct
+read of the first sheet's XML.  All are the slow, obvious way and share no
+code with the jobs.
 """
 
 import io
+import posixpath
+import xml.etree.ElementTree as ET
 import zipfile
 
 import pytest
@@ -116,3 +119,68 @@ def test_unzip_first_against_directory(spark, base):
     }
     assert want
     assert got == want
+
+
+def column_number(ref):
+    letters = "".join(ch for ch in ref if ch.isalpha())
+    n = 0
+    for ch in letters:
+        n = n * 26 + ord(ch) - 64
+    return n
+
+
+def xlsx_rows(payload):
+    """Rows of a workbook's first sheet as {row number: {column number: text}}."""
+    main = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+    rel = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(payload))
+        book = ET.fromstring(zf.read("xl/workbook.xml"))
+        rid = book.find(f"{main}sheets/{main}sheet").get(f"{rel}id")
+        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels if r.get("Id") == rid)
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        shared = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{main}si"):
+                shared.append("".join(t.text or "" for t in si.iter(f"{main}t")))
+        sheet = ET.fromstring(zf.read(path))
+    except (zipfile.BadZipFile, KeyError, ET.ParseError, StopIteration, AttributeError):
+        return None
+    rows = {}
+    for row in sheet.iter(f"{main}row"):
+        cells = {}
+        for c in row.iter(f"{main}c"):
+            kind, v = c.get("t"), c.find(f"{main}v")
+            if kind == "s":
+                text = shared[int(v.text)] if v is not None else None
+            elif kind == "inlineStr":
+                text = "".join(t.text or "" for t in c.iter(f"{main}t"))
+            else:
+                text = v.text if v is not None else None
+            cells[column_number(c.get("r"))] = text
+        rows[int(row.get("r"))] = cells
+    return rows
+
+
+def test_decode_excel_against_sheet_xml(spark, base):
+    want = {}
+    for p in attachments(spark, base, ".xlsx"):
+        rows = xlsx_rows(bytes(p.payload))
+        if not rows or 1 not in rows:
+            continue
+        header = rows[1]
+        for no, cells in rows.items():
+            if no == 1:
+                continue
+            rec = {}
+            for col, name in sorted(header.items()):
+                if name not in rec:
+                    v = cells.get(col)
+                    rec[name] = None if v == "" else v
+            want[(p.message_id, p.part_no, no - 1)] = rec
+    got = {(r.message_id, r.part_no, r.row_no): dict(r.record) for r in mailbox.decode_excel(spark, base).collect()}
+    assert want
+    assert got.keys() == want.keys()
+    for k, rec in want.items():
+        assert got[k] == rec, k
