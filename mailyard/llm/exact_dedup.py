@@ -39,6 +39,23 @@ def merge_runs(runs: DataFrame, keep: str) -> DataFrame:
     return runs.drop("run")
 
 
+def elect(rows: DataFrame, keep: str) -> DataFrame:
+    """Add to each row the best row of its digest and how many rows share it.
+
+    ``rows`` is a stored table of digest, n_bytes, doc_id, row and run.  ``best`` is
+    a struct with the doc_id and row of the row that stays.
+    """
+    if keep not in ("largest", "smallest"):
+        raise ValueError(f"keep must be 'largest' or 'smallest', not {keep!r}")
+    known = F.col("doc_id").isNotNull() if keep == "largest" else F.col("doc_id").isNull()
+    rank = F.struct(known.alias("known"), "doc_id", "row")
+    key = ["digest", "n_bytes"]
+    best = F.max(rank) if keep == "largest" else F.min(rank)
+    runs = rows.groupBy(*key, "run").agg(best.alias("best"), F.count("*").alias("size"))
+    here = runs.select(*key, "run").join(merge_runs(runs, keep), key)
+    return rows.join(here, [*key, "run"])
+
+
 def find_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest"
 ) -> DataFrame:
@@ -53,8 +70,6 @@ def find_copies(
 
     Returns doc_id, keep_id, group_size, kept, text_sha256.
     """
-    if keep not in ("largest", "smallest"):
-        raise ValueError(f"keep must be 'largest' or 'smallest', not {keep!r}")
     text = folded(F.col(text_col))
     rows = cut(
         docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).select(
@@ -65,14 +80,7 @@ def find_copies(
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    known = F.col("doc_id").isNotNull() if keep == "largest" else F.col("doc_id").isNull()
-    rank = F.struct(known.alias("known"), "doc_id", "row")
-    key = ["digest", "n_bytes"]
-    best = F.max(rank) if keep == "largest" else F.min(rank)
-    runs = rows.groupBy(*key, "run").agg(best.alias("best"), F.count("*").alias("size"))
-    merged = merge_runs(runs, keep)
-    here = runs.select(*key, "run").join(merged, key)
-    return rows.join(here, [*key, "run"]).select(
+    return elect(rows, keep).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         F.col("size").alias("group_size"),
