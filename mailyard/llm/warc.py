@@ -52,7 +52,11 @@ def record(fields: dict[str, Column | str], block: Column) -> Column:
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Add digest, copy (a number among equal rows) and first_id, the capture a payload is first in."""
+    """Add digest, copy (a number among equal rows) and first_id, the capture a payload is first in.
+
+    The join and the numbering share one partitioning, so pages are shuffled once.
+    """
+    key = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     rows = cut(
         pages.select(
             F.col("page_id").alias("doc_id"),
@@ -64,19 +68,19 @@ def mark_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     )
     firsts = (
         elect(rows, "smallest")
-        .groupBy(F.col("doc_id").alias("of"), F.col("digest").alias("payload"))
+        .withColumnRenamed("doc_id", "page_id")
+        .groupBy(key.alias("key"), "digest")
         .agg(F.first("best.doc_id").alias("first_id"))
     )
-    digest = sha1_base32(F.col("html"))
-    same = F.col("page_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("payload"))
-    equal = Window.partitionBy("page_id", "digest").orderBy("url")
+    equal = Window.partitionBy("key", "digest").orderBy("url")
     is_first = F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("copy") == 1)
     return (
-        pages.withColumn("digest", digest)
-        .join(firsts, same)
+        pages.withColumn("key", key)
+        .withColumn("digest", sha1_base32(F.col("html")))
+        .join(firsts, ["key", "digest"])
         .withColumn("copy", F.row_number().over(equal))
         .withColumn("revisit", ~is_first & (F.octet_length("html") >= least_bytes))
-        .drop("of", "payload")
+        .drop("key")
     )
 
 
