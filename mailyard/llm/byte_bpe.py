@@ -10,7 +10,6 @@ Arrow batches and are encoded in slices of bounded size.
 from __future__ import annotations
 
 import base64
-import functools
 import hashlib
 import os
 from collections.abc import Callable, Iterator
@@ -48,8 +47,7 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
-@functools.lru_cache(maxsize=2)
-def build_tokenizer(tokens: tuple[bytes, ...]) -> Tokenizer:
+def build_tokenizer(tokens: list[bytes]) -> Tokenizer:
     """A tokenizer whose merges are all ways to join two tokens to a third, by its rank."""
     chars = byte_characters()
     names = ["".join(chars[b] for b in token) for token in tokens]
@@ -107,15 +105,16 @@ def token_bytes(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 def _on_batches(spark: SparkSession, tokens: list[bytes], work: Callable) -> Callable:
-    """``work(slice of texts, batch rows, tokens)`` over Arrow batches, the vocabulary sent once."""
-    sent = spark.sparkContext.broadcast(tuple(tokens))
+    """``work(texts, their rows, tokenizer)`` over slices of Arrow batches; the tokenizer is built and sent once."""
+    sent = spark.sparkContext.broadcast(build_tokenizer(tokens).to_str())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(sent.value)
         for batch in batches:
             at = 0
             for texts in slices(batch.column("text").to_pylist()):
-                yield work(texts, batch.slice(at, len(texts)), sent.value)
+                yield work(texts, batch.slice(at, len(texts)), tokenizer)
                 at += len(texts)
 
     return run
@@ -133,8 +132,8 @@ def encode(
     text, in code points, each token begins.
     """
 
-    def work(texts, rows, tokens):
-        found = build_tokenizer(tokens).encode_batch(texts, add_special_tokens=False)
+    def work(texts, rows, tokenizer):
+        found = tokenizer.encode_batch(texts, add_special_tokens=False)
         return pa.RecordBatch.from_arrays(
             [rows.column("doc_id"), ids_of(found), offsets_of(found)], ["doc_id", "ids", "starts"]
         )
@@ -183,25 +182,28 @@ def round_trip(
     decoded_sha256 (of the decoded bytes).
     """
 
+    tokens = read_ranks(rank_path)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tokens)
+
     def sha256(values: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(v.as_buffer()).hexdigest() for v in values], pa.string())
 
-    def work(texts, rows, tokens):
-        ids = ids_of(build_tokenizer(tokens).encode_batch_fast(texts, add_special_tokens=False))
+    def work(texts, rows, tokenizer):
+        ids = ids_of(tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         decimal = pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.string()))
         return pa.RecordBatch.from_arrays(
             [
                 rows.column("doc_id"),
                 pc.list_value_length(ids).cast(pa.int64()),
                 sha256(pc.binary_join(decimal, ",")),
-                sha256(token_bytes(ids, pa.array(tokens, pa.binary()))),
+                sha256(token_bytes(ids, pa.array(vocabulary.value, pa.binary()))),
             ],
             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
         )
 
     source = docs.select(F.col(id_col).alias("doc_id"), whole(F.col(text_col)).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
-    run = _on_batches(docs.sparkSession, read_ranks(rank_path), work)
+    run = _on_batches(docs.sparkSession, tokens, work)
     return source.mapInArrow(
         run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm.frames import cut, largest, table, whole
+from mailyard.llm.frames import cut, drop_losers, largest, table, whole
 
 FAN_IN = 32
 
@@ -96,22 +96,8 @@ def drop_copies(
 
     Rows that repeat both id and text count as one row and are returned once.
     """
-    found = find_copies(docs, id_col, text_col, keep)
-    same = ["doc_id", "text_sha256"]
-    losers = (
-        found.groupBy(*same)
-        .agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-        .where(~F.col("kept") | (F.col("n") > 1))
-    )
-    digest = F.sha2(folded(docs[text_col]), 256)
-    hit = docs[id_col].eqNullSafe(losers["doc_id"]) & (digest == losers["text_sha256"])
-    clean = docs.join(losers, hit, "left_anti")
-    repeated = losers.where("kept")
-    again = docs.join(repeated, docs[id_col].eqNullSafe(repeated["doc_id"]) & (digest == repeated["text_sha256"]), "left_semi")
-    first = again.groupBy(F.col(id_col), F.sha2(folded(F.col(text_col)), 256)).agg(
-        F.min_by(F.struct("*"), F.xxhash64(F.struct("*"))).alias("doc")
-    )
-    return clean.unionByName(first.select("doc.*"))
+    found = find_copies(docs, id_col, text_col, keep).withColumnRenamed("text_sha256", "digest")
+    return drop_losers(docs, found, F.col(id_col), F.sha2(folded(F.col(text_col)), 256))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

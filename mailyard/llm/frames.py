@@ -29,3 +29,23 @@ def whole(text: str | Column) -> Column:
 def largest(df: DataFrame, column: str) -> int:
     """The largest value of an integer column, 0 for an empty table."""
     return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("long")).first()[0]
+
+
+def drop_losers(docs: DataFrame, decided: DataFrame, id_col: Column, digest: Column) -> DataFrame:
+    """The rows of ``docs`` that stay, all columns as they are.
+
+    ``decided`` has doc_id, digest and kept for every row.  Rows that repeat both id
+    and digest count as one row and are returned once, if one of them stays.
+    Only the rows to drop or merge are joined, usually far fewer than stay.
+    """
+    marks = (
+        decided.groupBy(F.col("doc_id").alias("_of"), F.col("digest").alias("_with"))
+        .agg(F.max("kept").alias("_kept"), F.count("*").alias("_n"))
+        .where(~F.col("_kept") | (F.col("_n") > 1))
+    )
+    hit = id_col.eqNullSafe(F.col("_of")) & (digest == F.col("_with"))
+    repeated = docs.join(marks.where("_kept"), hit, "left_semi")
+    once = repeated.groupBy(id_col.alias("_of"), digest.alias("_with")).agg(
+        F.min_by(F.struct("*"), F.xxhash64(F.struct("*"))).alias("_doc")
+    )
+    return docs.join(marks, hit, "left_anti").unionByName(once.select("_doc.*"))

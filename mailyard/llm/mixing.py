@@ -65,34 +65,27 @@ def source_targets(
     )
 
 
-def mix(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    weights: Sequence[int] = WEIGHTS,
-    share: float = SHARE,
-    most_epochs: int = MOST_EPOCHS,
-    seed: int = 17,
-) -> DataFrame:
-    """How many words the mix takes from every row of ``docs``.
+def random_key(seed: int, id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
 
-    Sources in order of code points, null last, take the weights in turn.  A
-    source whose target is over its size repeats whole epochs and cuts the
-    last one; the document at the cut gives the words up to it.  Texts without
-    words have size 0 and give nothing; null texts count as empty.  Rows that
-    tie in everything may swap places, which gives the same rows.  The order
-    depends only on the seed, ids and texts, so reruns agree.  Other columns
-    are ignored; an empty table gives an empty result.
 
-    Returns doc_id, source, size, source_size, target, taken.
-    """
+def place(
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    source_col: str,
+    weights: Sequence[int],
+    share: float,
+    most_epochs: int,
+    seed: int,
+) -> DataFrame:
+    """What :func:`mix` returns, with each row's random key."""
     sized = cut(
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
-            F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("key"),
+            random_key(seed, id_col, text_col).alias("key"),
         ).withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS))
     )
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -118,7 +111,63 @@ def mix(
     rest = words - epochs * F.col("source_size") - F.col("start") - F.col("within")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc_id", "key", "source", "size", "source_size", "target", taken.cast("long").alias("taken")
+    )
+
+
+def mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: Sequence[int] = WEIGHTS,
+    share: float = SHARE,
+    most_epochs: int = MOST_EPOCHS,
+    seed: int = 17,
+) -> DataFrame:
+    """How many words the mix takes from every row of ``docs``.
+
+    Sources in order of code points, null last, take the weights in turn.  A
+    source whose target is over its size repeats whole epochs and cuts the
+    last one; the document at the cut gives the words up to it.  Texts without
+    words have size 0 and give nothing; null texts count as empty.  Rows that
+    tie in everything may swap places, which gives the same rows.  The order
+    depends only on the seed, ids and texts, so reruns agree.  Other columns
+    are ignored; an empty table gives an empty result.
+
+    Returns doc_id, source, size, source_size, target, taken.
+    """
+    return place(docs, id_col, text_col, source_col, weights, share, most_epochs, seed).drop("key")
+
+
+def repeat_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: Sequence[int] = WEIGHTS,
+    share: float = SHARE,
+    most_epochs: int = MOST_EPOCHS,
+    seed: int = 17,
+) -> DataFrame:
+    """The mix itself: whole rows of ``docs``, each as often as :func:`mix` takes its words.
+
+    The document at a source's cut is taken whole if at least half of its
+    words are; rows that repeat are taken equally often; texts without words
+    are left out.  All columns stay as they are.
+    """
+    placed = place(docs, id_col, text_col, source_col, weights, share, most_epochs, seed)
+    times = (
+        placed.where("taken > 0")
+        .groupBy(F.col("doc_id").alias("_of"), F.col("key").alias("_key"))
+        .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("_times"))
+        .where("_times > 0")
+    )
+    same = F.col(id_col).eqNullSafe(F.col("_of")) & (random_key(seed, id_col, text_col) == F.col("_key"))
+    return (
+        docs.join(times, same)
+        .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        .select(*docs.columns)
     )
 
 
