@@ -4,7 +4,7 @@ A text is its sequence of five-word shingles, each labelled with how often it
 occurred before, so that no label repeats.  A sketch takes the few labels that
 are smallest under one hash function, in the order of the text: two texts share it
 when they agree in words and order.  Texts that share a sketch are compared
-with two of them, never all with all; an alignment within a band decides.  Links
+with a few of them, never all with all; an alignment within a band decides.  Links
 that hold are followed to classes.  Texts that share a sketch and are still in
 different classes meet other leaders, until a round finds no more links.
 """
@@ -24,12 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm.frames import cut, drop_losers, table, whole
+from mailyard.llm.frames import drop_losers, table, whole
+from mailyard.session import stage
 
 WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 LABELS_PER_SKETCH = 4
+# Hashes that choose leaders in each turn.
+HASHES = 4
 
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -152,33 +155,47 @@ def sequences(texts: DataFrame) -> DataFrame:
 
 
 def shared_sketches(texts: DataFrame) -> DataFrame:
-    """bucket and text_key for every sketch that more than one text has."""
-    members = texts.select(F.explode("sketches").alias("bucket"), "text_key")
+    """bucket, next and text_key for every sketch that more than one text has.
+
+    ``next`` is the text's following sketch, which parts a crowded bucket.
+    """
+    following = F.concat(F.slice("sketches", 2, SKETCHES), F.slice("sketches", 1, 1))
+    members = texts.select("text_key", F.explode(F.arrays_zip("sketches", following.alias("next"))).alias("at")).select(
+        F.col("at.sketches").alias("bucket"), F.col("at.next").alias("next"), "text_key"
+    )
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     return members.join(shared, "bucket")
 
 
 def candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of a member of a bucket and one of its two leaders, of different roots.
+    """Pairs (a, b) of texts of different roots, to be compared in this turn.
 
-    Leaders are first and last by a hash that changes with the turn, the same
-    one in all buckets, so that a large group has few leaders.
+    Each bucket has as leaders the first of its texts by a few hashes that change
+    with the turn.  By each hash a text meets the first and the last of its
+    buckets' leaders, so pairs grow with the texts and not with their groups; other
+    leaders come in later turns.  Every second turn takes two sketches
+    together as a bucket, where texts are closer.
     """
-    member = F.struct(F.xxhash64(F.lit(turn), "text_key").alias("rank"), "text_key", "root")
+    key = ["bucket", "next"] if turn % 2 else ["bucket"]
+    ranks = range(HASHES * turn, HASHES * (turn + 1))
+    firsts = [
+        F.min(F.struct(F.xxhash64(F.lit(rank), "text_key").alias("rank"), "text_key", "root")).alias(f"by_{rank}")
+        for rank in ranks
+    ]
     leaders = (
-        members.groupBy("bucket")
-        .agg(
-            F.min(member).alias("first"),
-            F.max(member).alias("last"),
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-        )
+        members.groupBy(*key)
+        .agg(*firsts, F.min("root").alias("low"), F.max("root").alias("high"))
         .where("low != high")
+        .drop("low", "high")
     )
+    others = [F.when(F.col("root") != F.col(f"by_{rank}.root"), F.col(f"by_{rank}")) for rank in ranks]
+    met = [best(leader) for leader in others for best in (F.min, F.max)]
     return (
-        members.join(leaders, "bucket")
-        .select("text_key", "root", F.explode(F.array("first", "last")).alias("leader"))
-        .where(F.col("root") != F.col("leader.root"))
+        members.join(leaders, key)
+        .groupBy("text_key")
+        .agg(F.array(*met).alias("leaders"))
+        .select("text_key", F.explode("leaders").alias("leader"))
+        .where("leader is not null")
         .select(
             F.least("text_key", "leader.text_key").alias("a"), F.greatest("text_key", "leader.text_key").alias("b")
         )
@@ -209,22 +226,20 @@ def aligned(pairs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The smallest member (root) of each connected component, for every linked node.
 
-    Each round gives a node the smallest root among its neighbours' and then
-    the root of that root, so chains shorten by more than half; it ends when
-    no root changes.
+    Each round gives a node the smallest root among its neighbours' and its
+    own, and then the root of that root, so chains shorten by more than half;
+    it ends when no root changes.
     """
-    both = cut(links.select("a", "b").union(links.select("b", "a")).toDF("node", "to"))
-    roots = cut(both.groupBy("node").agg(F.least("node", F.min("to")).alias("root")))
+    ends = F.explode(F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("to")) for x in "ab" for y in "ab"]))
+    both = stage(links.select(ends.alias("link")).select("link.*").distinct())
+    roots = both.groupBy("node").agg(F.min("to").alias("root"))
     while True:
-        offered = both.join(roots.withColumnRenamed("node", "to"), "to").groupBy("node").agg(F.min("root").alias("new"))
-        nearer = roots.join(offered, "node").select("node", "root", F.least("root", "new").alias("new"))
-        jump = nearer.select(F.col("node").alias("new"), F.col("new").alias("next"))
-        moved = cut(
-            nearer.join(jump, "new").select("node", F.col("root").alias("old"), F.least("new", "next").alias("root"))
-        )
-        changed = moved.where(F.col("old") != F.col("root")).limit(1).count()
+        near = both.join(roots.withColumnRenamed("node", "to"), "to").groupBy("node")
+        near = near.agg(F.min("root").alias("near"), F.min(F.when(F.col("to") == F.col("node"), F.col("root"))).alias("old"))
+        further = near.select(F.col("node").alias("near"), F.col("near").alias("root"))
+        moved = stage(near.join(further, "near").select("node", "old", "root"))
         roots = moved.drop("old")
-        if not changed:
+        if not moved.where(F.col("old") != F.col("root")).limit(1).count():
             return roots
 
 
@@ -236,10 +251,10 @@ def link_classes(members: DataFrame, labels: DataFrame, similarity: float) -> Da
             placed = members.withColumn("root", F.col("text_key"))
         else:
             placed = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-                "bucket", "text_key", F.coalesce("root", "text_key").alias("root")
+                "bucket", "next", "text_key", F.coalesce("root", "text_key").alias("root")
             )
-        found = cut(aligned(candidates(placed, turn), labels, similarity))
-        if turn and not found.limit(1).count():
+        found = stage(aligned(candidates(placed, turn), labels, similarity))
+        if turn > 1 and not found.limit(1).count():
             return roots
         links = found if links is None else links.union(found)
         roots = components(links)
@@ -250,23 +265,23 @@ def classify(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
     source = docs.select(F.col(id_col).alias("doc_id"), whole(F.col(text_col)).alias("text")).withColumn(
         "digest", text_digest(F.col("text"))
     )
-    rows = cut(
+    rows = stage(
         sketch(source.select("doc_id", "digest", "text"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    texts = cut(
+    texts = stage(
         rows.groupBy("text_key").agg(
             F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row", "digest")).alias("first"),
             F.count("*").alias("copies"),
             F.first("sketches").alias("sketches"),
         )
     )
-    members = cut(shared_sketches(texts))
+    members = stage(shared_sketches(texts))
     compared = texts.join(members.select("text_key").distinct(), "text_key").select(
         "text_key", F.col("first.doc_id").alias("of"), F.col("first.digest").alias("with")
     )
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("with"))
-    labels = cut(
+    labels = stage(
         sequences(source.join(compared, same).select("text_key", "text")).dropDuplicates(["text_key"])
     )
     roots = link_classes(members, labels, similarity)
