@@ -34,10 +34,13 @@ def containing(columns: Column, text: str) -> Column:
     return F.filter(columns, lambda c: c.contains(text))
 
 
+OUTER_SPACE = r"(?U)^\s+|\s+$"
+
+
 def clean_header(name: Column) -> Column:
     """A safe column name: strip, delete punctuation, spaces to ``_``,
     ``1``/``2`` to ``one``/``two``, ``_`` before a leading digit."""
-    x = F.translate(F.trim(name), DELETED_HEADER_CHARS, "")
+    x = F.translate(F.regexp_replace(name, OUTER_SPACE, ""), DELETED_HEADER_CHARS, "")
     x = F.replace(x, F.lit(" "), F.lit("_"))
     x = F.replace(x, F.lit("1"), F.lit("one"))
     x = F.replace(x, F.lit("2"), F.lit("two"))
@@ -45,13 +48,15 @@ def clean_header(name: Column) -> Column:
 
 
 def dedupe_ignoring_case(names: Column) -> Column:
-    """Add ``_2``, ``_3`` to a name equal, ignoring case, to an earlier one."""
+    """Add ``_2``, ``_3`` and so on to a name that was given out before, ignoring case."""
 
-    def one(x: Column, i: Column) -> Column:
-        earlier = F.size(F.filter(F.slice(names, 1, i), lambda y: F.lower(y) == F.lower(x)))
-        return F.when(earlier > 0, F.concat(x, F.lit("_"), (earlier + 1).cast("string"))).otherwise(x)
+    def add(given: Column, name: Column) -> Column:
+        taken = F.transform(given, lambda x: F.lower(x))
+        numbered = F.transform(F.sequence(F.lit(2), F.size(given) + 2), lambda n: F.concat_ws("_", name, n.cast("string")))
+        free = F.get(F.filter(numbered, lambda x: ~F.array_contains(taken, F.lower(x))), F.lit(0))
+        return F.concat(given, F.array(F.when(F.array_contains(taken, F.lower(name)), free).otherwise(name)))
 
-    return F.transform(names, one)
+    return F.aggregate(names, F.array().cast("array<string>"), add)
 
 
 def clean_headers(columns: Column) -> Column:

@@ -33,12 +33,6 @@ from pyspark.sql.types import IntegerType, LongType
 
 from mailyard.functions.campaign import campaign_parts, daily_spend
 
-# The widest report accepted; past it a sheet export is unusable and the
-# pivot would hold too many columns per row.  Same default as Spark's own
-# pivot value limit.
-MAX_LABELS = 10_000
-
-
 @dataclass(frozen=True)
 class Metric:
     source: str  # input counter column
@@ -197,13 +191,17 @@ def _clean(raw: str) -> str:
 
 
 def dedupe_names(names: list[str]) -> list[str]:
-    """Add ``_2``, ``_3`` to a name equal, ignoring case, to an earlier one."""
-    seen: dict[str, int] = {}
+    """Add ``_2``, ``_3`` and so on to a name that was given out before, ignoring case."""
+    given: set[str] = set()
+    again: dict[str, int] = {}
     out = []
-    for n in names:
-        k = n.lower()
-        seen[k] = seen.get(k, 0) + 1
-        out.append(n if seen[k] == 1 else f"{n}_{seen[k]}")
+    for name in names:
+        free = name
+        while free.lower() in given:
+            again[name.lower()] = again.get(name.lower(), 1) + 1
+            free = f"{name}_{again[name.lower()]}"
+        given.add(free.lower())
+        out.append(free)
     return out
 
 
@@ -228,17 +226,10 @@ def build_layout(kind: str, channel: str, labels: list[str]) -> Layout:
     return layout
 
 
-def collect_labels(cells: DataFrame, group_cols: list[str] | None = None, max_labels: int = MAX_LABELS):
-    """Distinct labels of a cell table, per group, with a hard width check.
-
-    Only distinct labels reach the driver; their count is the width of the
-    report, which the cap bounds before anything is collected.
-    """
+def collect_labels(cells: DataFrame, group_cols: list[str] | None = None):
+    """Distinct labels of a cell table, per group: what names a wide report's columns."""
     group_cols = group_cols or []
     distinct = cells.select(*group_cols, "label").distinct()
-    counts = distinct.groupBy(*group_cols).count().where(F.col("count") > max_labels).limit(1).collect()
-    if counts:
-        raise ValueError(f"report would have more than {max_labels} labels: {counts[0].asDict()}")
     out: dict[tuple, list[str]] = {}
     for r in distinct.collect():
         out.setdefault(tuple(r[c] for c in group_cols), []).append(r["label"])
@@ -335,18 +326,18 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def segment_report(stats: DataFrame, channel: str, flow: str, max_labels: int = MAX_LABELS):
+def segment_report(stats: DataFrame, channel: str, flow: str):
     """Wide segment report of one flow; returns ``(wide, layout)``."""
     cells = _persisted(segment_cells(stats.where(F.col("flow") == F.lit(flow)), channel, [flow]))
-    labels = collect_labels(cells, max_labels=max_labels).get((), [])
+    labels = collect_labels(cells).get((), [])
     layout = build_layout("segment", channel, labels)
     return wide_report(cells.drop("flow"), layout), layout
 
 
-def cohort_report(stats: DataFrame, channel: str, max_labels: int = MAX_LABELS):
+def cohort_report(stats: DataFrame, channel: str):
     """Wide cohort report (flow ``base_cohorts``); returns ``(wide, layout)``."""
     cells = _persisted(cohort_cells(stats.where(F.col("flow") == F.lit(COHORT_FLOW)), channel))
-    labels = collect_labels(cells, max_labels=max_labels).get((), [])
+    labels = collect_labels(cells).get((), [])
     layout = build_layout("cohort", channel, labels)
     return wide_report(cells, layout, fill=0), layout
 

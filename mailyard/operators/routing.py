@@ -1,9 +1,8 @@
 """Feed scheduling and mail-to-feed routing.
 
-Feeds form a small configuration table; the mailbox is large.  Every join
-between them is a broadcast of the feed side (checked against
-``MAX_FEEDS``) streamed against messages, so messages are never shuffled
-to meet their feeds, and a message's parts travel with it.
+Feeds form a small configuration table; the mailbox is large.  Spark sends the
+feeds to the messages as long as their table is small, so a message and its
+parts stay where they are.
 """
 
 from __future__ import annotations
@@ -14,34 +13,6 @@ from pyspark.sql import functions as F
 from mailyard.functions.mail import local_date
 from mailyard.sources.feeds import ATTACHMENT_TYPES, BUNDLE_TYPE, DRIVE_TYPE, LINK_TYPES
 
-# Upper bound on feeds joined by broadcast.  Feed matching is a containment
-# test on sender and subject, which has no equality key; a configuration
-# larger than this is refused rather than planned as a product.
-MAX_FEEDS = 100_000
-
-
-# Largest lookup side (feed settings, name map, feed state) sent to every task.
-SMALL_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The count stops at ``max_rows + 1`` rows.  Past the bound the join stays
-    an equi-join that Spark shuffles on its keys, so nothing unbounded is
-    ever copied to every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_feeds(feeds: DataFrame, max_rows: int = MAX_FEEDS) -> DataFrame:
-    n = feeds.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"feed table has more than {max_rows} rows; split it before matching")
-    return F.broadcast(feeds)
-
-
 def as_of_parts(as_of: str) -> tuple[Column, Column]:
     """Date and hour of a local ``yyyy-MM-dd HH:mm`` time."""
     ts = F.to_timestamp_ntz(F.lit(as_of))
@@ -125,7 +96,7 @@ def match_feeds(
             F.col("cursor_date").isNull()
             | (local_date(F.col("received_at"), zone, session_zone) >= F.col("cursor_date"))
         )
-    return messages.join(broadcast_feeds(f), cond, "inner")
+    return messages.join(f, cond, "inner")
 
 
 def since_condition(as_of: str | None, lookback_days: int | None, zone: str, session_zone: str) -> Column:

@@ -301,7 +301,7 @@ class IngestRun:
             "feed_id", "file_type", "ledger_name", "destination", "if_exists", "input_list", "output_list",
             "use_name_map", "notify", "problem",
         )
-        return self._keep(self.candidates.join(routing.broadcast_feeds(f), "feed_id"), "candidates")
+        return self._keep(self.candidates.join(f, "feed_id"), "candidates")
 
     @cached_property
     def marked(self) -> DataFrame:
@@ -453,7 +453,7 @@ class IngestRun:
             member_table_name(F.col("member")).alias("derived"),
         ).where(F.col("derived").isNotNull())
         nm = self.inputs.name_map.groupBy("derived_name").agg(F.min("table_name").alias("mapped_name"))
-        s = s.join(routing.broadcast_if_small(nm), s["derived"] == nm["derived_name"], "left")
+        s = s.join(nm, s["derived"] == nm["derived_name"], "left")
         use_map = F.coalesce(F.col("use_name_map"), F.lit(False)) & F.col("mapped_name").isNotNull()
         s = s.select(
             *[c for c in s.columns if c not in ("derived_name", "mapped_name")],

@@ -123,7 +123,7 @@ def inputs_for_batch(spark: SparkSession, base: str, wh: Warehouse, batch_id: in
         inputs.ledger = inputs.ledger.select("ledger_name", "file_name").unionByName(led)
     st = prior_state(spark, wh, batch_id)
     if st is not None:
-        f = inputs.feeds.join(routing.broadcast_if_small(st), "feed_id", "left")
+        f = inputs.feeds.join(st, "feed_id", "left")
         inputs.feeds = f.withColumn("cursor_date", F.coalesce("s_date", "cursor_date")).withColumn(
             "last_run_hour", F.coalesce("s_hour", "last_run_hour")
         ).drop("s_date", "s_hour")
@@ -151,7 +151,7 @@ def table_specs(run: IngestRun, staged: DataFrame) -> list[T.TableSpec]:
         )
         .groupBy("table", "feed_id")
         .agg(F.min_by("cleaned", F.struct(*MAILBOX_ORDER[:2], "member_no")).alias("columns"))
-        .join(routing.broadcast_if_small(run.feeds.select("feed_id", "if_exists")), "feed_id")
+        .join(run.feeds.select("feed_id", "if_exists"), "feed_id")
         .select("table", "if_exists", "columns")
     )
     present = staged.select(F.col("destination").alias("table")).distinct()
@@ -201,7 +201,7 @@ def run_batch(
     if stop_after == "data":
         raise StopRun("stopped after the data write")
     loaded = outcomes.where(F.col("outcome") == "loaded").join(
-        routing.broadcast_if_small(run.feeds.select("feed_id", "ledger_name")), ["feed_id", "ledger_name"], "left_semi"
+        run.feeds.select("feed_id", "ledger_name"), ["feed_id", "ledger_name"], "left_semi"
     )
     T.append_ledger(loaded.select("ledger_name", "file_name", "feed_id"), wh.ledger, batch_id)
     if stop_after == "ledger":
@@ -304,7 +304,7 @@ def union_files(spark: SparkSession, base: str) -> DataFrame:
     """All loaded files of each append destination stacked by column name, with repeat counts."""
     run = _runnable_run(spark, base)
     rows = run.landed().join(
-        routing.broadcast_if_small(run.feeds.where(F.col("if_exists") == "append").select("feed_id")), "feed_id", "left_semi"
+        run.feeds.where(F.col("if_exists") == "append").select("feed_id"), "feed_id", "left_semi"
     )
     keyed = rows.select("destination", F.array_sort(F.map_entries("record")).alias("_k"))
     return keyed.groupBy("destination", "_k").agg(F.count(F.lit(1)).alias("n")).select(
@@ -484,7 +484,7 @@ def warehouse_summary(spark: SparkSession, base: str, wh: Warehouse) -> DataFram
     old = IngestInputs.from_tables(spark, base).ledger.select("ledger_name", "file_name")
     new = spark.read.parquet(wh.ledger).select("ledger_name", "file_name") if T._exists(spark, wh.ledger) else old.limit(0)
     entries = old.unionByName(new).distinct().groupBy("ledger_name").agg(F.count(F.lit(1)).alias("ledger_entries"))
-    per_dest = log.join(routing.broadcast_if_small(feeds), "feed_id").select("destination", "ledger_name").distinct()
+    per_dest = log.join(feeds, "feed_id").select("destination", "ledger_name").distinct()
     return sizes.join(per_dest, "destination", "left").join(entries, "ledger_name", "left").select(
         "destination", "n_rows", F.coalesce("ledger_entries", F.lit(0)).cast(LongType()).alias("ledger_entries")
     )

@@ -305,9 +305,9 @@ def map_table_names(spark: SparkSession, base: str) -> DataFrame:
     """The table each bundle member loads into, through the name map where the feed opts in."""
     names = member_table_name(spark, base).where(F.col("table_name").isNotNull())
     feeds = load_feeds(spark, base).select("feed_id", "use_name_map")
-    links = _bundle_urls(spark, base).join(routing.broadcast_if_small(feeds), "feed_id")
+    links = _bundle_urls(spark, base).join(feeds, "feed_id")
     nm = read_input(spark, base, "bundle_name_map").groupBy("derived_name").agg(F.min("table_name").alias("mapped_name"))
-    j = names.join(links, "url").join(routing.broadcast_if_small(nm), F.col("table_name") == F.col("derived_name"), "left")
+    j = names.join(links, "url").join(nm, F.col("table_name") == F.col("derived_name"), "left")
     use = F.coalesce(F.col("use_name_map"), F.lit(False)) & F.col("mapped_name").isNotNull()
     return j.select(
         "feed_id", "url", "member",
@@ -347,7 +347,7 @@ def project_rename(spark: SparkSession, base: str) -> DataFrame:
     run = _run(spark, base, stage_parsed=False)
     status = decode_by_type(spark, base).where((F.col("row_no") == 0) & F.col("error").isNull())
     feeds = run.inputs.feeds.where(F.col("input_columns").isNotNull()).select("feed_id", "input_list", "output_list")
-    j = status.join(routing.broadcast_if_small(feeds), "feed_id")
+    j = status.join(feeds, "feed_id")
     missing = F.filter(F.col("input_list"), lambda c: ~F.array_contains(F.col("columns"), c))
     error = (
         F.when(F.col("output_list").isNull() | (F.size("input_list") != F.size("output_list")), F.lit("list_lengths"))

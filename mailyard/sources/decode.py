@@ -54,6 +54,10 @@ ZIP_MAGIC = b"PK\x03\x04"
 OUTPUT_BATCH_ROWS = 4096
 
 
+# Largest cell of a CSV file: the most that the parser's counter can hold.
+LONGEST_CELL = 2**31 - 1
+
+
 class DecodeError(Exception):
     pass
 
@@ -69,6 +73,7 @@ def csv_records(data: bytes):
         raise DecodeError(f"not UTF-8: {exc.reason}") from None
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(LONGEST_CELL)
     reader = csv.reader(io.StringIO(text, newline=""), strict=False)
     try:
         header = next(reader)
@@ -173,12 +178,14 @@ def xlsx_records(data: bytes):
     if not rows:
         raise DecodeError("empty sheet")
     first_num, first = rows[0]
+    if first_num != 1:
+        raise DecodeError("no header in row 1")
     width = max(first) + 1 if first else 0
     header = [first.get(i, "") for i in range(width)]
 
     def records():
         for rnum, values in rows[1:]:
-            yield rnum - first_num, [values.get(i) for i in range(width)]
+            yield rnum - 1, [values.get(i) for i in range(width)]
 
     return header, records()
 
@@ -187,7 +194,7 @@ def is_workbook(data: bytes) -> bool:
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
         return "xl/workbook.xml" in zf.namelist()
-    except (zipfile.BadZipFile, OSError, ValueError):
+    except Exception:
         return False
 
 
@@ -201,7 +208,8 @@ def first_member(data: bytes) -> tuple[str, bytes]:
         if not infos:
             raise DecodeError("corrupt")
         return infos[0].filename, zf.read(infos[0])
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError, NotImplementedError):
+    except Exception:
+        # Damaged archives fail in many ways, from the directory to the compressed stream.
         raise DecodeError("corrupt") from None
 
 
@@ -285,9 +293,12 @@ def decode_files(files: DataFrame, kind_col: str, bytes_col: str) -> DataFrame:
                     # A file is decoded whole before any of its rows leave, so a
                     # failure part-way never emits a partial file.
                     records = list(records)
-                except (DecodeError, csv.Error) as exc:
+                except Exception as exc:
+                    # Whatever is wrong with one file, the others still load.
+                    known = isinstance(exc, (DecodeError, csv.Error))
+                    error = str(exc) if known else f"{type(exc).__name__}: {exc}"
                     buf.append({**base, "row_no": 0, "record": None, "columns": None, "decoded_as": None,
-                                "error": str(exc)[:300] or "decode"})
+                                "error": error or "decode"})
                     continue
                 buf.append({**base, "row_no": 0, "record": None, "columns": header, "decoded_as": used, "error": None})
                 for row_no, values in records:
@@ -343,7 +354,7 @@ def unzip_members(archives: DataFrame, bytes_col: str, first_only: bool = False)
                         body = b"" if info.is_dir() else zf.read(info)
                         rows.append({**base, "member_no": no, "member": info.filename, "member_bytes": body, "error": None})
                     out.extend(rows)
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError, NotImplementedError, TypeError):
+                except Exception:
                     out.append({**base, "member_no": 0, "member": None, "member_bytes": None, "error": "corrupt"})
                 if len(out) >= 64:
                     yield pa.RecordBatch.from_pylist(out, schema=schema)

@@ -71,23 +71,6 @@ def read_mailbox(spark: SparkSession, base: str) -> DataFrame:
     return read_input(spark, base, "mail_messages")
 
 
-def read_eml_files(spark: SparkSession, path: str, glob: str = "*.eml") -> DataFrame:
-    """Landed ``.eml`` files as raw messages.
-
-    The file's modification time stands for the time the mailbox received
-    it; the Message-ID header, or the path when there is none, keys it.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    header_id = F.regexp_extract(
-        F.substring(F.col("content").cast("string"), 1, 65536), r"(?im)^Message-ID:\s*(\S+)", 1
-    )
-    return files.select(
-        F.coalesce(F.nullif(header_id, F.lit("")), F.col("path")).alias("message_id"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
-    )
-
-
 def distinct_messages(raw: DataFrame) -> DataFrame:
     """One row per ``message_id``; repeated deliveries are identical copies."""
     return raw.dropDuplicates(["message_id"])
@@ -164,7 +147,7 @@ def _leaf_parts(msg) -> list[dict]:
                 body = payload.decode(charset)
         except (ValueError, LookupError, UnicodeDecodeError, AssertionError) as exc:
             payload = body = None
-            error = f"{type(exc).__name__}: {exc}"[:500]
+            error = f"{type(exc).__name__}: {exc}"
         out.append(
             {
                 "part_no": no,
@@ -236,7 +219,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     "date_header": None,
                     "parts": [
                         {"part_no": 1, "content_type": None, "disposition": None, "file_name": None,
-                         "payload": None, "body": None, "error": f"message: {type(exc).__name__}: {exc}"[:500]}
+                         "payload": None, "body": None, "error": f"message: {type(exc).__name__}: {exc}"}
                     ],
                 }
             parsed["message_id"] = mid
