@@ -418,15 +418,14 @@ def scheduled_run(spark: SparkSession, base: str, wh: Warehouse, batch_id: int,
                   stop_after: str | None = None) -> DataFrame:
     """One scheduled run into ``wh``: due feeds at local ``as_of``, every kind of feed."""
     inputs = inputs_for_batch(spark, base, wh, batch_id, as_of=as_of)
-    feeds = inputs.feeds.where(
-        routing.due_condition(as_of) & (F.col("problem").isNull() | (F.col("problem") == "file_type"))
-    )
-    run = IngestRun(inputs, feeds=feeds)
+    due = inputs.feeds.where(routing.due_condition(as_of))
+    # Feeds with faulty column lists load nothing but are still reported.
+    run = IngestRun(inputs, feeds=due.where(F.col("problem").isNull() | (F.col("problem") == "file_type")))
     out = run_batch(run, wh, batch_id, stop_after=stop_after)
     per_feed = outcome_counts(out["outcomes"])
     day, hour = routing.as_of_parts(as_of)
     loaded = F.coalesce(F.col("files_loaded"), F.lit(0)) > 0
-    return feeds.select("feed_id", "cursor_date", "last_run_hour").join(per_feed, "feed_id", "left").select(
+    return due.select("feed_id", "cursor_date", "last_run_hour").join(per_feed, "feed_id", "left").select(
         "feed_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast(LongType()).alias(c) for c in ("files_loaded", "rows_loaded", "files_skipped", "dead_letters")],
         F.when(loaded, day).otherwise(F.col("cursor_date")).alias("last_run_date"),

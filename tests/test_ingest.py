@@ -24,6 +24,7 @@ from mailyard.plans.ingest_jobs import (
     runnable,
     scheduled_run,
 )
+from mailyard.plans.ingest import DEFAULT_AS_OF
 from mailyard.streaming import ingest_stream as S
 
 from .helpers import spark_rows
@@ -101,7 +102,7 @@ def test_stream_with_restart_equals_one_batch(spark, base, scratch_dir):
     checkpoint = f"{scratch_dir}/stream-checkpoint"
 
     def run_stream():
-        q = S.start(spark, base, source, wh, checkpoint, glob="*.parquet", max_files_per_trigger=1)
+        q = S.start(spark, base, source, wh, checkpoint, glob="*.parquet", max_files_per_trigger=1, as_of=DEFAULT_AS_OF)
         q.awaitTermination()
         assert q.exception() is None
 
@@ -140,7 +141,7 @@ def test_stream_batch_replayed_after_crash_adds_nothing(spark, base, scratch_dir
             inputs.mailbox = batch
             # The data of the second batch is written, then the batch dies before its ledger.
             run_batch(IngestRun(inputs, feeds=runnable(inputs.feeds)), wh, batch_id + 1, stop_after="data")
-        S.ingest_batch(spark, base, wh, batch, batch_id + 1)
+        S.ingest_batch(spark, base, wh, batch, batch_id + 1, DEFAULT_AS_OF)
 
     def run_stream():
         messages = (
