@@ -3,10 +3,10 @@
 A text is its sequence of five-word shingles, each labelled with how often it
 occurred before, so that no label repeats.  A sketch takes the few labels that
 are smallest under one hash function, in the order of the text: two texts share it
-when they agree in words and order.  Texts that share a sketch are compared
-with two of them, never all with all; an alignment within a band decides.  Links
-that hold are followed to classes.  Texts that share a sketch and are still in
-different classes meet other leaders, until a round finds no more links.
+when they agree in words and order.  An alignment within a band decides whether
+two such texts are linked, and links are followed to classes.  First the texts of a
+sketch are compared with one leader, which joins most of a large group; then all
+that are still in different classes are compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -31,6 +30,9 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 LABELS_PER_SKETCH = 4
+# Texts that are compared at once: so many shingles, each text counting as BINS more.
+BLOCK = 2**18
+BINS = 256
 
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -112,28 +114,59 @@ def aligned_share(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY)
     return common / max(1, total - common)
 
 
+def links_between(
+    labels: list[np.ndarray], roots: np.ndarray, sides: np.ndarray, least: float = SIMILARITY
+) -> list[tuple[int, int]]:
+    """Pairs of places whose texts align to ``least`` or more, enough to join all that do.
+
+    Texts of one root are joined already.  Where there are two sides, only texts
+    of different sides are compared.  Two texts share no more labels than their
+    counts by the labels' last bits have in common, which rules out most pairs.
+    """
+    found = []
+    roots = roots.copy()
+    sizes = np.array([len(x) for x in labels])
+    counts = np.stack([np.bincount(x & (BINS - 1), minlength=BINS) for x in labels]).astype(np.int32)
+    one_side = len(np.unique(sides)) == 1
+    for i in range(len(labels) - 1):
+        rest = slice(i + 1, None)
+        others = i + 1 + np.flatnonzero((roots[rest] != roots[i]) & (one_side | (sides[rest] != sides[i])))
+        needed = (sizes[others] + sizes[i]) * least / (1 + least) - 1e-6
+        for j in others[np.minimum(counts[others], counts[i]).sum(axis=1) >= needed].tolist():
+            if roots[i] != roots[j] and aligned_share(labels[i], labels[j], least) >= least:
+                found.append((i, j))
+                roots[roots == roots[j]] = roots[i]
+    return found
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """doc_id, digest, text_key (equal for texts with equal words) and sketches of doc_id, digest, text."""
+    """doc_id, digest, text_key (equal for texts with equal words), length in shingles and sketches.
+
+    ``docs`` has doc_id, digest and text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, found = [], []
+            keys, lengths, found = [], [], []
             for text in batch.column("text"):
                 words = normal_words(text.as_py())
                 keys.append(hashlib.md5(b" ".join(words)).digest())
-                found.append(order_sketches(labelled_shingles(words)))
+                labels = labelled_shingles(words)
+                lengths.append(len(labels))
+                found.append(order_sketches(labels))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("digest"),
                     pa.array(keys, pa.binary()),
+                    pa.array(lengths, pa.int64()),
                     pa.array(found, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "digest", "text_key", "sketches"],
+                ["doc_id", "digest", "text_key", "length", "sketches"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, digest binary, text_key binary, sketches array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, digest binary, text_key binary, length long, sketches array<long>")
 
 
 def sequences(texts: DataFrame) -> DataFrame:
@@ -153,40 +186,95 @@ def sequences(texts: DataFrame) -> DataFrame:
 
 
 def shared_sketches(texts: DataFrame) -> DataFrame:
-    """bucket and text_key for every sketch that more than one text has."""
-    members = texts.select(F.explode("sketches").alias("bucket"), "text_key")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    """bucket, its size n, text_key and length for every sketch that more than one text has."""
+    members = texts.select(F.explode("sketches").alias("bucket"), "text_key", "length")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     return members.join(shared, "bucket")
 
 
-def candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of a member of a bucket and one of its two leaders, of different roots.
+def led_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a member of a bucket and its leader.
 
-    Leaders are first and last by a hash that changes with the turn, the same
-    one in all buckets, so that a large group has few leaders.
+    The member that meets the most texts over all its buckets leads: the original of
+    many edited copies is more like each of them than they are like each other.
     """
-    member = F.struct(F.xxhash64(F.lit(turn), "text_key").alias("rank"), "text_key", "root")
+    met = members.groupBy("text_key").agg(F.sum("n").alias("met"))
     leaders = (
-        members.groupBy("bucket")
-        .agg(
-            F.min(member).alias("first"),
-            F.max(member).alias("last"),
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-        )
-        .where("low != high")
+        members.join(met, "text_key")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("met", "text_key")).alias("leader"))
+        .select("bucket", F.col("leader.text_key").alias("leader"))
     )
     return (
         members.join(leaders, "bucket")
-        .select("text_key", "root", F.explode(F.array("first", "last")).alias("leader"))
-        .where(F.col("root") != F.col("leader.root"))
-        .select(
-            F.least("text_key", "leader.text_key").alias("a"), F.greatest("text_key", "leader.text_key").alias("b")
-        )
+        .where(F.col("text_key") != F.col("leader"))
+        .select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b"))
         .distinct()
     )
 
 
+def meetings(placed: DataFrame) -> DataFrame:
+    """bucket, one, other, side, text_key and root: blocks of texts to compare with each other.
+
+    Every two members of a bucket that have different roots meet.  Classes that fill a
+    block have blocks of their own, which needn't meet, and the others share some.
+    """
+    weight = F.col("length") + BINS
+    shared = F.lit(b"")
+    classes = placed.groupBy("bucket", "root").agg(F.sum(weight).alias("weight"))
+    small = F.col("weight") < BLOCK
+    buckets = classes.groupBy("bucket").agg(
+        F.count("*").alias("classes"), F.sum(F.when(small, F.col("weight"))).alias("rest")
+    )
+    parts = classes.join(buckets.where("classes > 1"), "bucket").select(
+        "bucket",
+        "root",
+        F.when(small, shared).otherwise(F.col("root")).alias("of"),
+        F.ceil(F.when(small, F.col("rest")).otherwise(F.col("weight")) / BLOCK).alias("parts"),
+    )
+    block = F.struct("of", F.pmod(F.xxhash64("text_key"), "parts").alias("part"))
+    seated = placed.join(parts, ["bucket", "root"]).select("bucket", "text_key", "root", block.alias("block"))
+    blocks = seated.select("bucket", "block").distinct()
+    met = blocks.join(blocks.withColumnRenamed("block", "with"), "bucket").where(
+        (F.col("block.of") == shared) | (F.col("block.of") != F.col("with.of"))
+    )
+    return seated.join(met, ["bucket", "block"]).select(
+        "bucket",
+        F.least("block", "with").alias("one"),
+        F.greatest("block", "with").alias("other"),
+        (F.col("block") < F.col("with")).alias("side"),
+        "text_key",
+        "root",
+    )
+
+
+def links_in_blocks(placed: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all members of a bucket that align to ``least`` or more."""
+
+    def run(met: pa.Table) -> pa.Table:
+        keys = met.column("text_key").to_pylist()
+        numbers = {root: i for i, root in enumerate(set(met.column("root").to_pylist()))}
+        found = links_between(
+            [x.values.to_numpy() for x in met.column("labels")],
+            np.array([numbers[root] for root in met.column("root").to_pylist()]),
+            met.column("side").to_numpy(),
+            least,
+        )
+        pairs = [sorted((keys[i], keys[j])) for i, j in found]
+        return pa.table(
+            [pa.array([p[0] for p in pairs], pa.binary()), pa.array([p[1] for p in pairs], pa.binary())], ["a", "b"]
+        )
+
+    key = F.xxhash64("bucket", "one", "other").alias("meeting")
+    return (
+        meetings(placed)
+        .select(key, "side", "text_key", "root")
+        .join(labels, "text_key")
+        .groupBy("meeting")
+        .applyInArrow(run, "a binary, b binary")
+    )
+
+
 def aligned(pairs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts align to ``least`` or more."""
 
@@ -229,19 +317,14 @@ def components(links: DataFrame) -> DataFrame:
 
 def link_classes(members: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
     """The root of every text that is linked to another."""
-    links = roots = None
-    for turn in count():
-        if roots is None:
-            placed = members.withColumn("root", F.col("text_key"))
-        else:
-            placed = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-                "bucket", "text_key", F.coalesce("root", "text_key").alias("root")
-            )
-        found = stage(aligned(candidates(placed, turn), labels, similarity))
-        if turn and not found.limit(1).count():
-            return roots
-        links = found if links is None else links.union(found)
-        roots = components(links)
+    led = stage(aligned(led_pairs(members), labels, similarity))
+    roots = components(led).withColumnRenamed("node", "text_key")
+    placed = stage(
+        members.join(roots, "text_key", "left").select(
+            "bucket", "text_key", "length", F.coalesce("root", "text_key").alias("root")
+        )
+    )
+    return components(led.union(stage(links_in_blocks(placed, labels, similarity))))
 
 
 def classify(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
@@ -257,6 +340,7 @@ def classify(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
         rows.groupBy("text_key").agg(
             F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row", "digest")).alias("first"),
             F.count("*").alias("copies"),
+            F.first("length").alias("length"),
             F.first("sketches").alias("sketches"),
         )
     )

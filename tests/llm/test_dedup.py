@@ -96,3 +96,39 @@ def test_no_link_between_documents_is_lost(spark, data_dir):
     linked = {p for p in pairs if near_dedup.aligned_share(labels[p[0]], labels[p[1]]) >= 0.8}
     assert linked
     assert all(classes[a] == classes[b] for a, b in linked)
+
+
+def test_edited_copies_stay_with_their_original(documents):
+    rng = random.Random(3)
+    base = [f"w{rng.randrange(5000)}" for _ in range(1000)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 401):
+        copy = list(base)
+        for at in rng.sample(range(1000), 18):
+            copy[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    labels = [near_dedup.labelled_shingles(near_dedup.normal_words(text)) for _, text in rows]
+    linked = {i for i in range(401) if near_dedup.aligned_share(labels[0], labels[i]) >= 0.8}
+    assert len(linked) > 390
+    got = {r.doc_id: r.class_id for r in near_dedup.find_near_copies(documents(*rows)).collect()}
+    assert {got[i] for i in linked} == {0}
+
+
+def test_all_texts_of_different_classes_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 3 * near_dedup.BINS)
+    rows = [(b, f"{b}-{i}".encode(), f"{b}-{i if i > 12 else 0}".encode(), 1) for b in range(3) for i in range(20)]
+    rows += [(9, b"x", b"x", 1), (9, b"y", b"x", 1)]
+    placed = spark.createDataFrame(rows, "bucket long, text_key binary, root binary, length long")
+    groups = defaultdict(list)
+    for r in near_dedup.meetings(placed).collect():
+        groups[r.bucket, r.one, r.other].append((bytes(r.text_key), bytes(r.root), r.side))
+    met = [
+        (a[0], b[0])
+        for (_, one, other), found in groups.items()
+        for a in found
+        for b in found
+        if a[0] < b[0] and a[1] != b[1] and (one == other or a[2] != b[2])
+    ]
+    want = {(a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and a[2] != b[2]}
+    assert len(met) == len(set(met))
+    assert set(met) == want
