@@ -104,7 +104,8 @@ def aligned_share(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY)
     no pair of places in their alignment is further apart than the band.
     """
     total = len(one) + len(other)
-    band = total * (1 - least) / (1 + least)
+    # The quotient may come out just below a whole number that it equals.
+    band = int(total * (1 - least) / (1 + least) + 1e-9)
     if abs(len(one) - len(other)) > band:
         return 0.0
     _, here, there = np.intersect1d(one, other, assume_unique=True, return_indices=True)

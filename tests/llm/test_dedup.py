@@ -132,3 +132,15 @@ def test_all_texts_of_different_classes_are_compared(spark, monkeypatch):
     want = {(a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and a[2] != b[2]}
     assert len(met) == len(set(met))
     assert set(met) == want
+
+
+@pytest.mark.parametrize("size", [4, 40, 52, 400, 1000])
+def test_texts_of_exactly_the_least_similarity_are_linked(size):
+    words = [b"w%d" % i for i in range(size * 5 // 4 + 4)]
+    longer = near_dedup.labelled_shingles(words)
+    for shorter in (longer[:size], longer[-size:]):
+        share = len(set(shorter.tolist()) & set(longer.tolist())) / len(set(shorter.tolist()) | set(longer.tolist()))
+        assert share == 0.8
+        assert near_dedup.aligned_share(shorter, longer) == share
+        sides = near_dedup.np.zeros(2, bool)
+        assert near_dedup.links_between([shorter, longer], near_dedup.np.arange(2), sides) == [(0, 1)]
