@@ -159,6 +159,36 @@ def table_specs(run: IngestRun, staged: DataFrame) -> list[T.TableSpec]:
     return [T.TableSpec(r.table, r.if_exists, list(r.columns)) for r in specs]
 
 
+def with_refused(
+    spark: SparkSession, outcomes: DataFrame, log: DataFrame, staged: DataFrame, written: list[dict]
+) -> DataFrame:
+    """Outcomes in which files that a 'fail' table did not take are dead letters.
+
+    An archive counts as refused when a table refused any of its members; it may be
+    tried again, as its other tables then refuse theirs.
+    """
+    file = ["destination", "feed_id", "message_id", "file_name"]
+    took = spark.createDataFrame([(t["table"],) for t in written if t["written"]], "destination STRING")
+    taken = staged.select(*file).distinct().join(took, "destination", "left_semi")
+    refused = (
+        log.where(F.col("if_exists") == "fail").select(*file, "part_no").distinct()
+        .join(taken, file, "left_anti")
+        .groupBy("feed_id", "message_id", "part_no").agg(F.min("destination").alias("_table"))
+    )
+    hit = F.col("_table").isNotNull() & (F.col("outcome") == "loaded")
+    changed = {
+        "outcome": F.lit("dead_letter"),
+        "stage": F.lit("write"),
+        "failed_stage": F.lit("write"),
+        "error": F.concat(F.lit("table exists: "), F.col("_table")),
+        "rows": F.lit(0).cast(LongType()),
+    }
+    joined = outcomes.join(refused, ["feed_id", "message_id", "part_no"], "left")
+    return joined.select(
+        *[F.when(hit, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in outcomes.columns]
+    )
+
+
 def new_state(run: IngestRun, outcomes: DataFrame, as_of: str) -> DataFrame:
     """Cursor of each feed that loaded at least one file: the run's local date and hour."""
     day, hour = routing.as_of_parts(as_of)
@@ -200,6 +230,7 @@ def run_batch(
     )
     if stop_after == "data":
         raise StopRun("stopped after the data write")
+    outcomes = stage(with_refused(spark, outcomes, log, staged, written), "outcomes")
     loaded = outcomes.where(F.col("outcome") == "loaded").join(
         run.feeds.select("feed_id", "ledger_name"), ["feed_id", "ledger_name"], "left_semi"
     )

@@ -75,7 +75,8 @@ def write_tables(staged: DataFrame, specs: list[TableSpec], warehouse: str, batc
     """Write every destination table by its mode; returns one summary per table.
 
     ``append`` rewrites only this batch's partition; ``replace`` overwrites
-    the table; ``fail`` writes only when the table does not exist yet.
+    the table; ``fail`` writes only when the table does not exist yet.  A replayed
+    batch finds the ``fail`` tables it wrote itself, which count as written.
     """
     spark = staged.sparkSession
     out = []
@@ -89,7 +90,8 @@ def write_tables(staged: DataFrame, specs: list[TableSpec], warehouse: str, batc
             data.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
         elif spec.mode == "fail":
             if _exists(spark, path):
-                out.append({"table": spec.table, "mode": spec.mode, "written": False})
+                own = spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+                out.append({"table": spec.table, "mode": spec.mode, "written": own})
                 continue
             data.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
         else:

@@ -23,8 +23,10 @@ from mailyard.plans.ingest_jobs import (
     run_batch,
     runnable,
     scheduled_run,
+    with_refused,
 )
 from mailyard.plans.ingest import DEFAULT_AS_OF
+from mailyard.sinks.tables import TableSpec, write_tables
 from mailyard.streaming import ingest_stream as S
 
 from .helpers import spark_rows
@@ -167,3 +169,27 @@ def test_stream_batch_replayed_after_crash_adds_nothing(spark, base, scratch_dir
     assert landed(S.landed_rows(spark, wh)) == landed(S.landed_rows(spark, whole))
     ledger = [(r.ledger_name, r.file_name) for r in spark.read.parquet(wh.ledger).collect()]
     assert len(ledger) == len(set(ledger))
+
+
+def test_fail_tables_take_one_batch(spark, scratch_dir):
+    rows = spark.sql("SELECT 't' destination, map('a', 'x') record, current_timestamp() updated_datetime")
+    specs = [TableSpec("t", "fail", ["a"])]
+    # The second write is a replay of the first.
+    written = [write_tables(rows, specs, scratch_dir, batch)[0]["written"] for batch in (1, 1, 2)]
+    assert written == [True, True, False]
+
+
+def test_files_that_a_table_refuses_are_dead_letters(spark):
+    log = spark.sql(
+        "SELECT 't' destination, 1 feed_id, message_id, file_name, 0 part_no, 'fail' if_exists "
+        "FROM VALUES ('m1', 'a.csv'), ('m2', 'b.csv') AS v(message_id, file_name)"
+    )
+    outcomes = log.selectExpr(
+        "feed_id", "message_id", "part_no", "file_name", "'loaded' outcome", "string(null) stage",
+        "string(null) failed_stage", "string(null) error", "5L rows",
+    )
+    staged = log.where("message_id = 'm1'")
+    for written, want in ((True, {"a.csv": "loaded", "b.csv": "dead_letter"}), (False, dict.fromkeys(["a.csv", "b.csv"], "dead_letter"))):
+        got = with_refused(spark, outcomes, log, staged, [{"table": "t", "written": written}]).collect()
+        assert {r.file_name: r.outcome for r in got} == want
+        assert all((r.stage, r.rows) == ((None, 5) if r.outcome == "loaded" else ("write", 0)) for r in got)
