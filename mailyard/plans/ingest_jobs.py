@@ -145,18 +145,19 @@ def table_specs(run: IngestRun, staged: DataFrame) -> list[T.TableSpec]:
     single = run.feeds.select(
         F.col("destination").alias("table"), "if_exists", F.col("output_list").alias("columns")
     )
+    # Members with different headers can share a fallback table, which has the columns of all.
+    members = run.member_tables.withColumnRenamed("target", "table")
+    headers = members.groupBy("table", "cleaned").agg(F.min(F.struct(*MAILBOX_ORDER[:2], "member_no")).alias("at"))
+    columns = headers.groupBy("table").agg(F.array_sort(F.collect_list(F.struct("at", "cleaned"))).alias("headers"))
     routed = (
-        run.member_tables.select(
-            F.col("target").alias("table"), "cleaned", *MAILBOX_ORDER[:2], "member_no", "feed_id"
-        )
-        .groupBy("table", "feed_id")
-        .agg(F.min_by("cleaned", F.struct(*MAILBOX_ORDER[:2], "member_no")).alias("columns"))
+        members.select("table", "feed_id").distinct()
+        .join(columns, "table")
         .join(run.feeds.select("feed_id", "if_exists"), "feed_id")
-        .select("table", "if_exists", "columns")
+        .select("table", "if_exists", F.array_distinct(F.flatten("headers.cleaned")).alias("columns"))
     )
     present = staged.select(F.col("destination").alias("table")).distinct()
     specs = single.unionByName(routed).join(present, "table", "left_semi").collect()
-    return [T.TableSpec(r.table, r.if_exists, list(r.columns)) for r in specs]
+    return [T.TableSpec(r.table, r.if_exists, T.distinct_names(r.columns)) for r in specs]
 
 
 def with_refused(

@@ -36,7 +36,7 @@ def table_location(warehouse: str, table: str) -> str:
 
 def read_landed_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
     path = table_location(warehouse, table)
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.option("mergeSchema", True).parquet(path) if _exists(spark, path) else None
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -64,10 +64,16 @@ def stage_rows(landed: DataFrame, stage_path: str) -> DataFrame:
     return landed.sparkSession.read.schema(landed.schema).parquet(stage_path).select(*landed.columns)
 
 
+def distinct_names(columns: list[str]) -> list[str]:
+    """Column names in order, of those that differ only in case the first."""
+    return list({c.lower(): c for c in reversed(columns)}[k] for k in dict.fromkeys(c.lower() for c in columns))
+
+
 def as_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Records as text columns in ``columns`` order, then ``updated_datetime``."""
-    return rows.select(
-        *[F.element_at(F.col("record"), F.lit(c)).alias(c) for c in columns], "updated_datetime"
+    """Records as text columns in ``columns`` order, ignoring case, then ``updated_datetime``."""
+    record = F.transform_keys("record", lambda k, _: F.lower(k))
+    return rows.select(record.alias("record"), "updated_datetime").select(
+        *[F.element_at(F.col("record"), F.lit(c.lower())).alias(c) for c in columns], "updated_datetime"
     )
 
 

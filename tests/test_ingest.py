@@ -9,6 +9,7 @@ mailbox lands.
 
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -23,10 +24,11 @@ from mailyard.plans.ingest_jobs import (
     run_batch,
     runnable,
     scheduled_run,
+    table_specs,
     with_refused,
 )
 from mailyard.plans.ingest import DEFAULT_AS_OF
-from mailyard.sinks.tables import TableSpec, write_tables
+from mailyard.sinks.tables import TableSpec, read_landed_table, write_tables
 from mailyard.streaming import ingest_stream as S
 
 from .helpers import spark_rows
@@ -193,3 +195,19 @@ def test_files_that_a_table_refuses_are_dead_letters(spark):
         got = with_refused(spark, outcomes, log, staged, [{"table": "t", "written": written}]).collect()
         assert {r.file_name: r.outcome for r in got} == want
         assert all((r.stage, r.rows) == ((None, 5) if r.outcome == "loaded" else ("write", 0)) for r in got)
+
+
+def test_fallback_table_has_the_columns_of_all_members(spark, scratch_dir):
+    members = spark.sql(
+        "SELECT 't' target, 1 feed_id, current_timestamp() received_at, 'm' message_id, n member_no, cleaned "
+        "FROM VALUES (1, array('a', 'b')), (2, array('A', 'c')) AS v(n, cleaned)"
+    )
+    feeds = spark.sql("SELECT 1 feed_id, 'x' destination, 'append' if_exists, array('a') output_list")
+    staged = spark.sql(
+        "SELECT 't' destination, record, current_timestamp() updated_datetime "
+        "FROM VALUES (map('a', '1', 'b', '2')), (map('A', '3', 'c', '4')) AS v(record)"
+    )
+    specs = table_specs(SimpleNamespace(feeds=feeds, member_tables=members), staged)
+    write_tables(staged, specs, scratch_dir, 1)
+    got = read_landed_table(spark, scratch_dir, "t").select("a", "b", "c").collect()
+    assert {tuple(r) for r in got} == {("1", "2", None), ("3", None, "4")}
