@@ -39,13 +39,13 @@ def drop_losers(docs: DataFrame, decided: DataFrame, id_col: Column, digest: Col
     Only the rows to drop or merge are joined, usually far fewer than stay.
     """
     marks = (
-        decided.groupBy(F.col("doc_id").alias("_of"), F.col("digest").alias("_with"))
-        .agg(F.max("kept").alias("_kept"), F.count("*").alias("_n"))
-        .where(~F.col("_kept") | (F.col("_n") > 1))
+        decided.groupBy(F.col("doc_id").alias("of"), F.col("digest").alias("with"))
+        .agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
+        .where(~F.col("stays") | (F.col("n") > 1))
     )
-    hit = id_col.eqNullSafe(F.col("_of")) & (digest == F.col("_with"))
-    repeated = docs.join(marks.where("_kept"), hit, "left_semi")
-    once = repeated.groupBy(id_col.alias("_of"), digest.alias("_with")).agg(
-        F.min_by(F.struct("*"), F.xxhash64(F.struct("*"))).alias("_doc")
-    )
-    return docs.join(marks, hit, "left_anti").unionByName(once.select("_doc.*"))
+    # Packed, a row's own columns can't clash with these.
+    rows = docs.select(F.struct("*").alias("row"), id_col.alias("id"), digest.alias("digest"))
+    hit = F.col("id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("with"))
+    repeated = rows.join(marks.where("stays"), hit, "left_semi")
+    once = repeated.groupBy("id", "digest").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
+    return rows.join(marks, hit, "left_anti").select("row.*").unionByName(once.select("row.*"))

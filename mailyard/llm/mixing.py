@@ -159,15 +159,18 @@ def repeat_documents(
     placed = place(docs, id_col, text_col, source_col, weights, share, most_epochs, seed)
     times = (
         placed.where("taken > 0")
-        .groupBy(F.col("doc_id").alias("_of"), F.col("key").alias("_key"))
-        .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("_times"))
-        .where("_times > 0")
+        .groupBy(F.col("doc_id").alias("of"), F.col("key").alias("at"))
+        .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("times"))
+        .where("times > 0")
+    )
+    # Packed, a row's own columns can't clash with these.
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("id"), random_key(seed, id_col, text_col).alias("key")
     )
-    same = F.col(id_col).eqNullSafe(F.col("_of")) & (random_key(seed, id_col, text_col) == F.col("_key"))
     return (
-        docs.join(times, same)
-        .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*docs.columns)
+        rows.join(times, F.col("id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("at")))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("row.*")
     )
 
 

@@ -14,6 +14,9 @@ DOCUMENTS = T.StructType(
         T.StructField("score", T.StringType()),
         T.StructField("digest", T.StringType()),
         T.StructField("row", T.IntegerType()),
+        T.StructField("_of", T.IntegerType()),
+        T.StructField("times", T.IntegerType()),
+        T.StructField("_time", T.IntegerType()),
     ]
 )
 
@@ -23,7 +26,7 @@ def documents(spark):
     """Makes a table of (doc_id, text, source) rows with extra columns whose names may clash."""
 
     def make(*rows):
-        full = [(i, text, rest[0] if rest else None, "a", "b", 1) for i, text, *rest in rows]
+        full = [(i, text, rest[0] if rest else None, "a", "b", 1, 7, 8, 9) for i, text, *rest in rows]
         return spark.createDataFrame(full, DOCUMENTS)
 
     return make

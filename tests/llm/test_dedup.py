@@ -49,6 +49,7 @@ def test_dropping_copies_keeps_rows_whole(documents):
     left = exact_dedup.drop_copies(docs)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [2, 4, 5, 6]
+    assert {(r["_of"], r.times, r["_time"], r.row) for r in left.collect()} == {(7, 8, 9, 1)}
 
 
 def test_runs_merge_over_several_rounds(spark):

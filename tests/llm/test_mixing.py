@@ -41,7 +41,7 @@ def test_repeated_documents_keep_their_columns(documents):
     docs = documents(*[(i, "one two three", "s") for i in range(40)])
     mixed = mixing.repeat_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.count() == 60
+    assert [tuple(r)[1:] for r in mixed.collect()] == 60 * [tuple(docs.first())[1:]]
 
 
 def test_tables_without_rows_or_words(documents):

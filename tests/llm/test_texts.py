@@ -25,10 +25,33 @@ def test_ids_equal_those_of_the_rank_file(documents, rank_path):
     assert Counter((r.doc_id, tuple(r.ids)) for r in encoded.collect()) == want
     back = byte_bpe.decode(encoded, rank_path).collect()
     assert Counter((r.doc_id, r.text) for r in back) == Counter((i, text or "") for i, text in TEXTS)
+    for r in encoded.collect():
+        text = dict(TEXTS[:3] + TEXTS[5:]).get(r.doc_id) or ""
+        if r.doc_id != 4 and text:
+            pieces = [text[a:b] for a, b in zip(r.starts, [*r.starts[1:], len(text)])]
+            assert "".join(pieces) == text
+            tokens = [known.decode([i]) for i in r.ids]
+            # A character split over tokens belongs to the last of them.
+            assert all(piece == token for piece, token in zip(pieces, tokens) if "\ufffd" not in token)
     digests = {r.decoded_sha256 for r in byte_bpe.round_trip(documents(*TEXTS), rank_path).collect()}
     assert digests == {hashlib.sha256((text or "").encode()).hexdigest() for _, text in TEXTS}
 
 
+def test_empty_tables_long_texts_and_forgotten_words(documents, rank_path, monkeypatch):
+    assert byte_bpe.encode(documents(), rank_path).count() == 0
+    assert byte_bpe.round_trip(documents(), rank_path).count() == 0
+    tokens = byte_bpe.read_ranks(rank_path)
+    known = tiktoken.Encoding(
+        "own", pat_str=byte_bpe.SPLIT, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={}
+    )
+    monkeypatch.setattr(byte_bpe, "KNOWN_WORDS", 50)
+    encoder = byte_bpe.WordEncoder(byte_bpe.build_tokenizer(tokens))
+    for text in ["word%d ½ é's " * 100 % tuple(range(100)), "long text … " * 100_000, "long text,\x85 \xa0 " * 100_000, ""]:
+        ids, starts = encoder.encode([text, "a b"])
+        assert ids.to_pylist() == [known.encode_ordinary(text), known.encode_ordinary("a b")]
+        assert starts.to_pylist()[1] == [0, 1]
+
+
 def test_characters_split_at_the_end_of_a_list(spark, rank_path):
     first = byte_bpe.read_ranks(rank_path).index("é".encode()[:1])
     rows = spark.createDataFrame([(1, [first]), (2, None)], "doc_id long, ids array<int>")
