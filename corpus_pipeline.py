@@ -33,7 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
-    return byte_bpe.encode(docs, byte_bpe.rank_file()).drop("starts")
+    return byte_bpe.encode(docs, byte_bpe.rank_file(), with_starts=False)
 
 
 STAGES = [
