@@ -92,6 +92,21 @@ SMS_STATS = _schema(
     ("Goal_1_Conversions", LongType()),
 )
 
+FLOW_TABLES = _schema(("landed_table", StringType()), ("flow", StringType()))
+
+
+def _landed(*counters: str) -> StructType:
+    """Campaign export rows as they land: text cells, and when their mail was sent."""
+    cells = ("landed_table", "Campaign_ID", "Campaign_Name", "Date", *counters)
+    return _schema(*[(c, StringType()) for c in cells], ("updated_datetime", TimestampType()))
+
+
+LANDED_EMAIL = _landed("Total_Sent", "Total_Open", "Total_clicks", "Goal_one_Click_Through_Converted_Users")
+LANDED_PUSH = _landed(
+    "All_Platform_Impressions", "All_Platform_Clicks", "Goal_one_Click_Through_Converted_Users_All_Platform"
+)
+LANDED_SMS = _landed("Sent", "Goal_one_Conversions")
+
 SCHEMAS: dict[str, StructType] = {
     "report_feeds": REPORT_FEEDS,
     "mail_messages": MAIL_MESSAGES,
@@ -101,6 +116,10 @@ SCHEMAS: dict[str, StructType] = {
     "email_stats": EMAIL_STATS,
     "push_stats": PUSH_STATS,
     "sms_stats": SMS_STATS,
+    "flow_tables": FLOW_TABLES,
+    "landed_email": LANDED_EMAIL,
+    "landed_push": LANDED_PUSH,
+    "landed_sms": LANDED_SMS,
 }
 
 # Statistics table of each channel.

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "report_feeds mail_messages remote_files ledger_lines bundle_name_map "
-    "email_stats push_stats sms_stats"
+    "email_stats push_stats sms_stats flow_tables landed_email landed_push landed_sms"
 ).split()
 
 
