@@ -6,6 +6,9 @@ code generation next to the scans and joins that use them.
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,6 +94,11 @@ def sent_time_text(date_header: Column, default_offset: str = "+05:30") -> Colum
     return F.when(ts.isNotNull(), F.concat(wall, F.coalesce(d.getField("offset"), F.lit(default_offset))))
 
 
+def instant(local_time: str, zone: str) -> Column:
+    """The instant of a local ``yyyy-MM-dd HH:mm`` time, whatever the session's zone."""
+    return F.lit(datetime.fromisoformat(local_time).replace(tzinfo=ZoneInfo(zone)))
+
+
 def local_wall_time(ts: Column, zone: str, session_zone: str) -> Column:
     """An instant as wall-clock time (``TIMESTAMP_NTZ``) in ``zone``."""
     return F.convert_timezone(F.lit(session_zone), F.lit(zone), ts.cast("timestamp_ntz"))

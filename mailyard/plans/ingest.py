@@ -13,16 +13,15 @@ links and the bundle name map, and produces:
   feed's write mode.
 
 Plan shape.  Messages are parsed once on the executors and staged in the
-shared checkpoint folder; feeds are broadcast onto them (a containment
-match has no equality key, and the feed table is small and
-size-checked).  A message's parts travel inside its row, so finding a
-file never shuffles message bodies.  The ledger check runs before any
-fetch or decode, so known files cost nothing; links are fetched once per
-distinct URL.  Decoding is a per-row ``mapInArrow`` pass that needs no
-shuffle.  The only shuffles of file-sized data are the ledger join and
-the ordering windows keyed by ``(feed, file name)``, which spread across
-feeds and names; every per-destination choice (replace keeps the last
-file, fail the first) is made on one row per file, never on data rows.
+shared checkpoint folder; the small feed table meets them there, as a
+containment match has no equality key.  A message's parts travel inside its
+row, so finding a file never shuffles message bodies.  The ledger check and the
+search for repeated names run on narrow rows, before any fetch or decode;
+only files that will be decoded are joined to their bytes, by a key that no two
+files share.  Links are fetched once per distinct URL.  Decoding is a per-row
+``mapInArrow`` pass that needs no shuffle.  Every per-destination choice
+(replace keeps the last file, fail the first) is made on one row per file,
+header-only files included, never on data rows.
 """
 
 from __future__ import annotations
@@ -122,29 +121,39 @@ def _first_part(parts: Column, pred) -> Column:
     return F.get(F.filter(parts, pred), 0)
 
 
-def keep_by_mode(files: DataFrame) -> DataFrame:
+# One file, or one member of an archive, on its way to a table.
+FILE = ["destination", "feed_id", "message_id", "kind", "part_no", "member_no"]
+
+
+def file_order() -> Column:
+    """Mailbox order of files, then their order in the archive."""
+    return F.struct("received_at", "message_id", "part_no", "member_no", "feed_id")
+
+
+def keep_by_mode(files: DataFrame, tables: DataFrame | None = None) -> DataFrame:
     """Files a destination keeps by write mode, from one row per file.
 
     append keeps every file, replace the last in mailbox order, fail the
-    first.  The first and last file of each destination come from one
-    aggregate (combined map-side), so a destination holding most files
-    still costs one row per partition in the shuffle.
+    first.  ``tables`` has the destinations that exist already, with the ``newest``
+    file they took: replace needs a later one, fail takes none.  The first and last
+    file of each destination come from one aggregate (combined map-side), so a
+    destination holding most files still costs one row per partition in the shuffle.
     """
-    fid = F.struct("feed_id", "message_id", "file_name")
-    order = F.struct(*MAILBOX_ORDER)
-    ends = files.where(F.col("if_exists").isin("replace", "fail")).groupBy("destination").agg(
-        F.max_by(fid, order).alias("_last"), F.min_by(fid, order).alias("_first")
+    ends = files.where(F.col("if_exists").isin("replace", "fail")).groupBy(F.col("destination").alias("_to")).agg(
+        F.max(file_order()).alias("_last"), F.min(file_order()).alias("_first")
     )
+    placed = files.join(ends, F.col("destination") == F.col("_to"), "left")
+    new = later = F.lit(True)
+    if tables is not None:
+        known = tables.select(F.col("destination").alias("_table"), F.col("newest").alias("_newest"))
+        placed = placed.join(known, F.col("destination") == F.col("_table"), "left")
+        new, later = F.col("_table").isNull(), F.col("_table").isNull() | (file_order() > F.col("_newest"))
     keep = (
-        F.when(F.col("if_exists") == "replace", F.coalesce(fid == F.col("_last"), F.lit(False)))
-        .when(F.col("if_exists") == "fail", F.coalesce(fid == F.col("_first"), F.lit(False)))
+        F.when(F.col("if_exists") == "replace", (file_order() == F.col("_last")) & later)
+        .when(F.col("if_exists") == "fail", (file_order() == F.col("_first")) & new)
         .otherwise(F.lit(True))
     )
-    return (
-        files.join(ends, "destination", "left")
-        .where(keep)
-        .select("destination", "feed_id", "message_id", "file_name")
-    )
+    return placed.where(keep).select(*files.columns)
 
 
 class IngestRun:
@@ -203,22 +212,36 @@ class IngestRun:
     @cached_property
     def attachment_candidates(self) -> DataFrame:
         kind = routing.feed_kind(F.col("file_type"))
-        rows = self.pairs.where(kind == "attachment").select("*", F.explode("parts").alias("p"))
+        supported = routing.decoder_for(F.col("file_type")).isNotNull()
+        rows = self.pairs.where((kind == "attachment") & supported).select("*", F.explode("parts").alias("p"))
         pattern = F.lower(F.coalesce(F.col("file_pattern"), F.lit("")))
         rows = rows.where(
             F.col("p.disposition").isNotNull()
             & F.col("p.file_name").isNotNull()
             & F.contains(F.lower(F.col("p.file_name")), pattern)
         )
-        stage_col = (
-            F.when(routing.decoder_for(F.col("file_type")).isNull(), F.lit("type"))
-            .when(F.col("p.error").isNotNull(), F.lit("decode"))
-        )
+        stage_col = F.when(F.col("p.error").isNotNull(), F.lit("decode"))
         return self._candidate(
             rows, F.lit("attachments"), F.lit("attachment"), F.col("p.part_no"), F.col("p.file_name"), F.lit(None).cast("string"),
             F.col("p.payload"), stage_col,
         )
 
+    @cached_property
+    def unsupported_candidates(self) -> DataFrame:
+        """One row per message of a feed whose file type no decoder reads, named by its first attachment."""
+        rows = self.pairs.where(routing.decoder_for(F.col("file_type")).isNull())
+        pattern = F.lower(F.coalesce(F.col("file_pattern"), F.lit("")))
+        attached = _first_part(
+            F.col("parts"),
+            lambda p: p.getField("disposition").isNotNull()
+            & p.getField("file_name").isNotNull()
+            & F.contains(F.lower(p.getField("file_name")), pattern),
+        )
+        return self._candidate(
+            rows, F.lit("attachments"), F.lit("attachment"), attached.getField("part_no"), attached.getField("file_name"),
+            F.lit(None).cast("string"), F.lit(None).cast("binary"), F.lit("type"),
+        )
+
     def _text_link(self) -> tuple[Column, Column, Column, Column]:
         plain = _first_part(F.col("parts"), lambda p: p.getField("content_type") == "text/plain")
         url = first_url(plain.getField("body"))
@@ -289,7 +312,10 @@ class IngestRun:
     @cached_property
     def candidates(self) -> DataFrame:
         """Every candidate file of every matched (message, feed) pair, before the ledger check."""
-        frames = [self.attachment_candidates, self.link_candidates, self.drive_candidates, self.bundle_candidates]
+        frames = [
+            self.attachment_candidates, self.unsupported_candidates, self.link_candidates,
+            self.drive_candidates, self.bundle_candidates,
+        ]
         return reduce(DataFrame.unionByName, frames)
 
     # ---------------------------------------------------------- ledger
@@ -305,9 +331,9 @@ class IngestRun:
 
     @cached_property
     def marked(self) -> DataFrame:
-        """Candidates with ``in_ledger`` and ``first`` (earliest new file of its name)."""
+        """Candidates without their bytes, with ``in_ledger`` and ``first`` (earliest new file of its name)."""
         known = self.inputs.ledger.select("ledger_name", "file_name").distinct().withColumn("in_ledger", F.lit(True))
-        c = self.with_feed.join(known, ["ledger_name", "file_name"], "left").withColumn(
+        c = self.with_feed.drop("payload").join(known, ["ledger_name", "file_name"], "left").withColumn(
             "in_ledger", F.coalesce("in_ledger", F.lit(False))
         )
         # Earliest new file per (feed, name) as an aggregate: its partial phase runs
@@ -361,7 +387,8 @@ class IngestRun:
 
         Materialised, so no later action fetches a link a second time.
         """
-        return self._keep(self.attach_bytes(self.new, self.fetched), "fetched")
+        payloads = self.with_feed.where(F.col("payload").isNotNull()).select(*self.KEY, "payload")
+        return self._keep(self.attach_bytes(self.new.join(payloads, self.KEY, "left"), self.fetched), "fetched")
 
     @cached_property
     def all_fetched(self) -> DataFrame:
@@ -395,6 +422,7 @@ class IngestRun:
         col_error = (
             F.when(inputs.isNull() | F.col("output_list").isNull(), F.lit("list_lengths"))
             .when(F.size(inputs) != F.size(F.col("output_list")), F.lit("list_lengths"))
+            .when(F.size(F.array_distinct("output_list")) < F.size("output_list"), F.lit("repeated_columns"))
             .when(F.size(missing) > 0, F.lit("missing_columns"))
         )
         stage_col = (
@@ -440,8 +468,8 @@ class IngestRun:
         return self._keep(out, "decoded")
 
     @cached_property
-    def member_tables(self) -> DataFrame:
-        """Each decodable bundle member with its cleaned header and table."""
+    def member_headers(self) -> DataFrame:
+        """Each decodable bundle member with its cleaned header and the name of its table."""
         status = self.member_decoded.where((F.col("row_no") == 0) & F.col("error").isNull() & (F.col("decoded_as") != "skipped"))
         arch = self.bundle_archives.select(*self.KEY, "file_name", "received_at", "sent_at", "destination", "use_name_map")
         s = status.join(arch, self.KEY)
@@ -460,7 +488,13 @@ class IngestRun:
             F.when(use_map, F.col("mapped_name")).otherwise(F.col("derived")).alias("table_name"),
             use_map.alias("mapped"),
         )
-        s = s.withColumn("_table", F.concat(F.col("destination"), F.lit("."), F.col("table_name")))
+        return s.withColumn("_table", F.concat(F.col("destination"), F.lit("."), F.col("table_name")))
+
+    @cached_property
+    def member_tables(self) -> DataFrame:
+        """Members of loaded archives with the table each goes to: a dated fallback if its columns differ."""
+        loaded = self.loaded_files.where(F.col("kind") == "bundle").select(*self.KEY, "job", "if_exists", "notify")
+        s = self.member_headers.join(loaded, self.KEY)
         # The expected header of a table: what it already holds, else its first member in
         # mailbox order.  One row per table, aggregated map-side, so a hot table costs no more.
         first = s.groupBy("_table").agg(
@@ -485,7 +519,7 @@ class IngestRun:
         corrupt = self.bundle_members.where(F.col("member_no") == 0).select(*self.KEY, F.lit(True).alias("_corrupt"))
         rows = (
             self.member_decoded.where(F.col("row_no") > 0)
-            .join(self.member_tables.select(*self.KEY, "member_no"), self.KEY + ["member_no"], "left_semi")
+            .join(self.member_headers.select(*self.KEY, "member_no"), self.KEY + ["member_no"], "left_semi")
             .groupBy(*self.KEY)
             .agg(F.count(F.lit(1)).alias("n_rows"))
         )
@@ -555,77 +589,49 @@ class IngestRun:
     # ---------------------------------------------------------- landing
 
     @cached_property
-    def single_table_rows(self) -> DataFrame:
-        """Data rows of loaded single-table files, renamed to the feed's output names."""
-        files = self.loaded_files.where(F.col("kind") != "bundle").select(
-            *self.KEY, "job", "destination", "file_name", "input_list", "output_list", "sent_at", "received_at", "if_exists"
+    def placed(self) -> DataFrame:
+        """Every loaded file and bundle member with its table, columns and number of rows, 0 included."""
+        single = self.loaded_files.where(F.col("kind") != "bundle").withColumn("member_no", F.lit(0))
+        counts = (
+            self.member_decoded.where(F.col("row_no") > 0)
+            .groupBy(*self.KEY, "member_no")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
         )
-        recs = self.decoded.where(F.col("row_no") > 0).select(*self.KEY, "row_no", "record")
-        j = recs.join(files, self.KEY)
-        return j.select(
-            "job",
-            "destination",
-            "feed_id",
-            "message_id",
-            "file_name",
-            "row_no",
-            rename_record(F.col("record"), F.col("input_list"), F.col("output_list")).alias("record"),
-            F.col("sent_at").alias("updated_datetime"),
-            "received_at",
-            "part_no",
-            "if_exists",
+        members = self.member_tables.join(counts, [*self.KEY, "member_no"], "left")
+        columns = [*FILE[1:], "job", "file_name", "received_at", "if_exists"]
+        files = single.select("destination", *columns, F.col("output_list").alias("columns"), "n_rows").unionByName(
+            members.withColumn("file_name", F.concat("file_name", F.lit("/"), "member")).select(
+                F.col("target").alias("destination"), *columns, F.col("cleaned").alias("columns"),
+                F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+            )
         )
+        return self._keep(files, "placed")
 
     @cached_property
-    def bundle_rows(self) -> DataFrame:
-        """Data rows of loaded bundle members, keyed by cleaned header names."""
-        arch = self.loaded_files.where(F.col("kind") == "bundle").select(*self.KEY, "if_exists")
-        tables = self.member_tables.join(arch, self.KEY, "left_semi").select(
-            *self.KEY, "member_no", "member", "kept", "cleaned", "target", "file_name", "sent_at", "received_at"
-        )
-        recs = self.member_decoded.where(F.col("row_no") > 0).select(*self.KEY, "member_no", "row_no", "record")
-        j = recs.join(tables, self.KEY + ["member_no"]).join(arch, self.KEY)
-        return j.select(
-            F.lit("bundles").alias("job"),
-            F.col("target").alias("destination"),
-            "feed_id",
-            "message_id",
-            F.concat(F.col("file_name"), F.lit("/"), F.col("member")).alias("file_name"),
-            "row_no",
-            rename_record(F.col("record"), F.col("kept"), F.col("cleaned")).alias("record"),
+    def data_rows(self) -> DataFrame:
+        """Data rows of every loaded file under the column names of its table."""
+        files = self.loaded_files.where(F.col("kind") != "bundle").select(
+            *self.KEY, "destination", "file_name", "sent_at", F.col("input_list").alias("_from"), F.col("output_list").alias("_to")
+        )
+        single = self.decoded.where(F.col("row_no") > 0).select(*self.KEY, F.lit(0).alias("member_no"), "row_no", "record")
+        members = self.member_tables.select(
+            *self.KEY, "member_no", F.col("target").alias("destination"),
+            F.concat("file_name", F.lit("/"), "member").alias("file_name"), "sent_at",
+            F.col("kept").alias("_from"), F.col("cleaned").alias("_to"),
+        )
+        routed = self.member_decoded.where(F.col("row_no") > 0).select(*self.KEY, "member_no", "row_no", "record")
+        rows = single.join(files, self.KEY).unionByName(routed.join(members, [*self.KEY, "member_no"]))
+        return rows.select(
+            *FILE, "file_name", "row_no",
+            rename_record(F.col("record"), F.col("_from"), F.col("_to")).alias("record"),
             F.col("sent_at").alias("updated_datetime"),
-            "received_at",
-            "part_no",
-            "if_exists",
         )
 
-    def kept_files(self, rows: DataFrame) -> DataFrame:
-        """Files each destination keeps by its write mode, one row per file.
-
-        append keeps every loaded file, replace the last in mailbox order,
-        fail the first.  Decided on one row per file, never on data rows.
-        """
-        files = rows.select("destination", "feed_id", "message_id", "file_name", "received_at", "part_no", "if_exists").distinct()
-        return keep_by_mode(files)
+    def rows_of(self, files: DataFrame) -> DataFrame:
+        """Data rows of some of the placed files."""
+        rows = self.data_rows.join(files.select(*FILE), FILE, "left_semi")
+        return rows.select("destination", "feed_id", "message_id", "file_name", "row_no", "record", "updated_datetime")
 
-    @cached_property
-    def data_rows(self) -> DataFrame:
-        """Data rows of every loaded file, before write modes pick the kept files."""
-        return self.single_table_rows.unionByName(self.bundle_rows)
-
-    def landed(self, jobs: tuple[str, ...] | None = None) -> DataFrame:
-        """Rows each destination holds after the run, for the given ingest jobs."""
-        rows = self.data_rows
-        if jobs is not None:
-            rows = rows.where(F.col("job").isin(*jobs))
-        keep = self.kept_files(rows)
-        out = rows.join(keep, ["destination", "feed_id", "message_id", "file_name"], "left_semi")
-        return out.select("destination", "feed_id", "message_id", "file_name", "row_no", "record", "updated_datetime")
-
-    # ------------------------------------------------------------ views
-
-    def dead_letters(self) -> DataFrame:
-        return self.outcomes.where(F.col("outcome") == "dead_letter").select(
-            "feed_id", "message_id", "file_name", "destination", F.col("stage"),
-            F.coalesce(F.col("error"), F.col("stage")).alias("error"), "notify",
-        )
+    def landed(self) -> DataFrame:
+        """Rows each destination holds after the run, if it was new."""
+        return self.rows_of(keep_by_mode(self.placed))

@@ -14,21 +14,22 @@ what the run landed or decided.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from mailyard.functions.mail import file_key
+from mailyard.functions.mail import instant
 from mailyard.operators import routing
-from mailyard.plans.ingest import DEFAULT_AS_OF, MAILBOX_ORDER, IngestInputs, IngestRun
+from mailyard.plans.ingest import DEFAULT_AS_OF, FILE, IngestInputs, IngestRun, file_order, keep_by_mode
 from mailyard.session import scratch_path, stage
 from mailyard.sinks import tables as T
-from mailyard.sources.feeds import load_feeds
-from mailyard.sources.tables import MAIL_MESSAGES
+from mailyard.sources.feeds import ATTACHMENT_TYPES, BUNDLE_TYPE, DRIVE_TYPE, LINK_TYPES, load_feeds
 
+RUN_TIMES = ("2024-04-01 10:00", "2024-07-01 10:00")
 LANDED_COLUMNS = ["destination", "feed_id", "message_id", "file_name", "row_no", "record", "updated_datetime"]
 
 
@@ -38,7 +39,7 @@ class StopRun(Exception):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of one warehouse: tables, ledger, state, dead letters, landed log."""
+    """Folder layout of one warehouse: tables, ledger, state, dead letters, alerts, run log."""
 
     root: str
 
@@ -62,19 +63,19 @@ class Warehouse:
         return self.path("dead_letters")
 
     @property
-    def landed_log(self) -> str:
-        return self.path("landed_log")
+    def alerts(self) -> str:
+        return self.path("alerts")
 
     @property
-    def table_columns(self) -> str:
-        return self.path("table_columns")
+    def run_log(self) -> str:
+        return self.path("run_log")
 
     @property
-    def alerts(self) -> str:
-        return self.path("schema_alerts")
+    def staged(self) -> str:
+        return self.path("_staged")
 
     def stage(self, batch_id: int) -> str:
-        return self.path(f"_stage/batch_{batch_id}")
+        return f"{self.staged}/batch_id={batch_id}"
 
 
 def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -105,19 +106,22 @@ def prior_state(spark: SparkSession, wh: Warehouse, before_batch: int | None) ->
     ).select("feed_id", F.col("c.last_run_date").alias("s_date"), F.col("c.last_run_hour").alias("s_hour"))
 
 
-def prior_columns(spark: SparkSession, wh: Warehouse, before_batch: int) -> DataFrame | None:
-    """Column list of every table written before ``before_batch``: the one of its first write."""
-    if not T._exists(spark, wh.table_columns):
+def prior_tables(spark: SparkSession, wh: Warehouse, before_batch: int) -> DataFrame | None:
+    """Tables written before ``before_batch``: their first columns and the newest file they took."""
+    log = T.read_write_log(spark, wh.tables, before_batch)
+    if log is None:
         return None
-    c = spark.read.parquet(wh.table_columns).where(F.col("batch_id") < before_batch)
-    return c.groupBy("table").agg(F.min_by("columns", F.col("batch_id")).alias("columns"))
+    return log.groupBy(F.col("table").alias("destination")).agg(
+        F.min_by("columns", "batch_id").alias("columns"), F.max("newest").alias("newest")
+    )
 
 
 def inputs_for_batch(spark: SparkSession, base: str, wh: Warehouse, batch_id: int, **kw) -> IngestInputs:
     """Inputs of batch ``batch_id``: the old ledgers plus entries written by earlier batches,
     feed cursors advanced by earlier batches, and the columns of tables they wrote."""
     inputs = IngestInputs.from_tables(spark, base, **kw)
-    inputs.known_columns = prior_columns(spark, wh, batch_id)
+    known = prior_tables(spark, wh, batch_id)
+    inputs.known_columns = None if known is None else known.select(F.col("destination").alias("table"), "columns")
     led = prior_ledger(spark, wh, batch_id)
     if led is not None:
         inputs.ledger = inputs.ledger.select("ledger_name", "file_name").unionByName(led)
@@ -134,46 +138,35 @@ def runnable(feeds: DataFrame) -> DataFrame:
     return feeds.where(F.col("problem").isNull())
 
 
-# ------------------------------------------------------------- specs
+# ------------------------------------------------------------- tables
 
 
-def table_specs(run: IngestRun, staged: DataFrame) -> list[T.TableSpec]:
-    """Write mode and column order of every destination that received rows.
+def table_writes(files: DataFrame) -> DataFrame:
+    """What a batch writes to each destination: table, mode, columns, newest file and number of files.
 
-    One small collect: a row per destination table, never data rows.
+    Members with different headers can share a fallback table, which has the columns of all.
     """
-    single = run.feeds.select(
-        F.col("destination").alias("table"), "if_exists", F.col("output_list").alias("columns")
+    order = file_order()
+    headers = files.groupBy("destination", "columns").agg(
+        F.min(order).alias("at"), F.max(order).alias("newest"), F.count("*").alias("n"), F.min("if_exists").alias("mode")
     )
-    # Members with different headers can share a fallback table, which has the columns of all.
-    members = run.member_tables.withColumnRenamed("target", "table")
-    headers = members.groupBy("table", "cleaned").agg(F.min(F.struct(*MAILBOX_ORDER[:2], "member_no")).alias("at"))
-    columns = headers.groupBy("table").agg(F.array_sort(F.collect_list(F.struct("at", "cleaned"))).alias("headers"))
-    routed = (
-        members.select("table", "feed_id").distinct()
-        .join(columns, "table")
-        .join(run.feeds.select("feed_id", "if_exists"), "feed_id")
-        .select("table", "if_exists", F.array_distinct(F.flatten("headers.cleaned")).alias("columns"))
+    return headers.groupBy(F.col("destination").alias("table")).agg(
+        F.min("mode").alias("mode"),
+        F.array_distinct(F.flatten(F.array_sort(F.collect_list(F.struct("at", "columns")))["columns"])).alias("columns"),
+        F.max("newest").alias("newest"),
+        F.sum("n").alias("n_files"),
     )
-    present = staged.select(F.col("destination").alias("table")).distinct()
-    specs = single.unionByName(routed).join(present, "table", "left_semi").collect()
-    return [T.TableSpec(r.table, r.if_exists, T.distinct_names(r.columns)) for r in specs]
 
 
-def with_refused(
-    spark: SparkSession, outcomes: DataFrame, log: DataFrame, staged: DataFrame, written: list[dict]
-) -> DataFrame:
+def with_refused(outcomes: DataFrame, placed: DataFrame, taken: DataFrame) -> DataFrame:
     """Outcomes in which files that a 'fail' table did not take are dead letters.
 
     An archive counts as refused when a table refused any of its members; it may be
     tried again, as its other tables then refuse theirs.
     """
-    file = ["destination", "feed_id", "message_id", "file_name"]
-    took = spark.createDataFrame([(t["table"],) for t in written if t["written"]], "destination STRING")
-    taken = staged.select(*file).distinct().join(took, "destination", "left_semi")
     refused = (
-        log.where(F.col("if_exists") == "fail").select(*file, "part_no").distinct()
-        .join(taken, file, "left_anti")
+        placed.where(F.col("if_exists") == "fail")
+        .join(taken, FILE, "left_anti")
         .groupBy("feed_id", "message_id", "part_no").agg(F.min("destination").alias("_table"))
     )
     hit = F.col("_table").isNotNull() & (F.col("outcome") == "loaded")
@@ -190,6 +183,32 @@ def with_refused(
     )
 
 
+def failures(outcomes: DataFrame) -> DataFrame:
+    """Dead letters: files and messages that failed, with the feed's contact."""
+    return outcomes.where(F.col("outcome") == "dead_letter").select(
+        "feed_id", "message_id", "file_name", "destination", "stage",
+        F.coalesce("error", "stage").alias("error"), "notify",
+    )
+
+
+def alerts(dead: DataFrame, members: DataFrame) -> DataFrame:
+    """One alert per problem of a run: refused and other failed files, and diverted archive members.
+
+    Alerts of kind ``drift`` also have the table, the member, its columns and those the table has.
+    """
+    failed = dead.select(
+        F.when(F.col("stage") == "write", "refused").otherwise("failed").alias("kind"),
+        "feed_id", "message_id", "file_name", "destination", "notify", "error",
+    )
+    diverted = members.where("drift").select(
+        F.lit("drift").alias("kind"), "feed_id", "message_id",
+        F.concat("file_name", F.lit("/"), "member").alias("file_name"), F.col("target").alias("destination"), "notify",
+        F.concat(F.lit("columns differ from those of "), F.col("_table")).alias("error"),
+        F.col("_table").alias("table"), "member", F.col("cleaned").alias("columns"), "expected",
+    )
+    return diverted.unionByName(failed, allowMissingColumns=True)
+
+
 def new_state(run: IngestRun, outcomes: DataFrame, as_of: str) -> DataFrame:
     """Cursor of each feed that loaded at least one file: the run's local date and hour."""
     day, hour = routing.as_of_parts(as_of)
@@ -207,55 +226,63 @@ def run_batch(
     jobs: tuple[str, ...] | None = None,
     stop_after: str | None = None,
 ) -> dict:
-    """Write one ingest batch: data, then ledger, then dead letters and state.
+    """Write one ingest batch: data, then ledger, then dead letters, alerts and state.
 
     ``stop_after`` ('data' or 'ledger') interrupts the batch after that
     write, as a crash would; running the same ``batch_id`` again repairs it.
     """
     spark = run.spark
-    outcomes = run.outcomes
+    outcomes, placed = run.outcomes, run.placed
     if jobs is not None:
-        outcomes = outcomes.where(F.col("job").isin(*jobs))
-    landed = run.landed(jobs)
-    log = run.data_rows if jobs is None else run.data_rows.where(F.col("job").isin(*jobs))
-    staged = T.stage_rows(landed, wh.stage(batch_id))
-    specs = table_specs(run, staged)
-    written = T.write_tables(staged, specs, wh.tables, batch_id)
-    T.append_batch(
-        spark.createDataFrame([(t.table, t.columns) for t in specs], "table STRING, columns ARRAY<STRING>"),
-        wh.table_columns,
-        batch_id,
-    )
-    T.append_batch(
-        log.select(*LANDED_COLUMNS, "received_at", "part_no", "if_exists"), wh.landed_log, batch_id
-    )
+        outcomes, placed = [df.where(F.col("job").isin(*jobs)) for df in (outcomes, placed)]
+    taken = stage(keep_by_mode(placed, prior_tables(spark, wh, batch_id)), "taken")
+    staged = T.stage_rows(run.rows_of(taken), wh.stage(batch_id))
+    writes = stage(table_writes(taken), "writes")
+    specs = [T.TableSpec(r.table, T.distinct_names(r.columns)) for r in writes.select("table", "columns").collect()]
+    T.write_tables(staged, specs, wh.tables, batch_id)
+    T.append_batch(writes, T.write_log(wh.tables), batch_id)
     if stop_after == "data":
         raise StopRun("stopped after the data write")
-    outcomes = stage(with_refused(spark, outcomes, log, staged, written), "outcomes")
-    loaded = outcomes.where(F.col("outcome") == "loaded").join(
-        run.feeds.select("feed_id", "ledger_name"), ["feed_id", "ledger_name"], "left_semi"
-    )
+    outcomes = stage(with_refused(outcomes, placed, taken), "outcomes")
+    loaded = outcomes.where(F.col("outcome") == "loaded")
     T.append_ledger(loaded.select("ledger_name", "file_name", "feed_id"), wh.ledger, batch_id)
     if stop_after == "ledger":
         raise StopRun("stopped after the ledger write")
-    dead = outcomes.where(F.col("outcome") == "dead_letter").select(
-        "feed_id", "message_id", "file_name", "destination", "stage",
-        F.coalesce("error", "stage").alias("error"), "notify",
-    )
-    T.append_dead_letters(dead, wh.dead_letters, batch_id)
-    T.append_state(new_state(run, outcomes, run.inputs.as_of), wh.state, batch_id)
-    return {"batch_id": batch_id, "tables": written, "outcomes": outcomes, "staged": staged}
+    dead = failures(outcomes)
+    T.append_batch(dead, wh.dead_letters, batch_id)
+    members = run.member_tables if jobs is None else run.member_tables.where(F.col("job").isin(*jobs))
+    T.append_batch(alerts(dead, members), wh.alerts, batch_id)
+    T.append_batch(new_state(run, outcomes, run.inputs.as_of), wh.state, batch_id)
+    return {"batch_id": batch_id, "writes": writes, "outcomes": outcomes, "staged": staged}
 
 
 def _landed_frame(spark: SparkSession, wh: Warehouse, batch_id: int) -> DataFrame:
     return spark.read.parquet(wh.stage(batch_id)).select(*LANDED_COLUMNS)
 
 
-def _ingest(spark: SparkSession, base: str, jobs: tuple[str, ...], name: str) -> DataFrame:
+# File types that can hold the files of each kind of ingestion.
+JOB_TYPES = {
+    "attachments": ATTACHMENT_TYPES,
+    "text_links": LINK_TYPES,
+    "html_links": (*LINK_TYPES, DRIVE_TYPE),
+    "bundles": (BUNDLE_TYPE,),
+}
+
+
+def _batch(
+    spark: SparkSession, base: str, jobs: tuple[str, ...] | None, name: str, **kw
+) -> tuple[Warehouse, dict]:
+    """Run the feeds that can have files for ``jobs``, by default all, as the first batch of a new warehouse."""
     wh = fresh_warehouse(spark, name)
-    inputs = inputs_for_batch(spark, base, wh, 1)
-    run = IngestRun(inputs, feeds=runnable(inputs.feeds))
-    run_batch(run, wh, 1, jobs)
+    inputs = inputs_for_batch(spark, base, wh, 1, **kw)
+    feeds = runnable(inputs.feeds)
+    if jobs is not None:
+        feeds = feeds.where(F.col("file_type").isin(*{t for job in jobs for t in JOB_TYPES[job]}))
+    return wh, run_batch(IngestRun(inputs, feeds=feeds), wh, 1, jobs)
+
+
+def _ingest(spark: SparkSession, base: str, jobs: tuple[str, ...], name: str) -> DataFrame:
+    wh, _ = _batch(spark, base, jobs, name)
     return _landed_frame(spark, wh, 1)
 
 
@@ -301,11 +328,23 @@ def file_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, base: str) -> DataFrame:
-    """Every failed file or message with its stage, error and the feed's contact."""
-    o = _all_feeds_run(spark, base).outcomes.where(F.col("outcome") == "dead_letter")
-    return o.select(
-        "feed_id", "message_id", "file_name", "destination", "stage",
-        F.coalesce(F.col("error"), F.col("stage")).alias("error"), "notify",
+    """Every failed file or message with its stage, error and the feed's contact, from the stored table."""
+    wh = fresh_warehouse(spark, "dead-letters")
+    T.append_batch(failures(_all_feeds_run(spark, base).outcomes), wh.dead_letters, 1)
+    return spark.read.parquet(wh.dead_letters).drop("batch_id")
+
+
+def contact_notices(spark: SparkSession, base: str, run_date: str = DEFAULT_AS_OF[:10]) -> DataFrame:
+    """What went wrong in one run of all feeds, for each feed's contact, from the stored alerts.
+
+    Kinds: ``refused`` for a good file whose 'fail' table already had one, ``failed`` for
+    any other dead letter, ``drift`` for an archive member sent to a dated fallback table.
+    """
+    wh = fresh_warehouse(spark, "contact-notices")
+    inputs = inputs_for_batch(spark, base, wh, 1, as_of=f"{run_date} 00:00")
+    run_batch(IngestRun(inputs), wh, 1)
+    return spark.read.parquet(wh.alerts).select(
+        "kind", "feed_id", "message_id", "file_name", "destination", "notify", "error"
     )
 
 
@@ -346,78 +385,47 @@ def union_files(spark: SparkSession, base: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows each kept file put into each destination (0 for a header-only file)."""
-    run = _runnable_run(spark, base)
-    single = run.loaded_files.where(F.col("kind") != "bundle").select(
-        "destination", "feed_id", "message_id", "file_name", "received_at", "part_no", "if_exists", "n_rows"
-    )
-    arch = run.loaded_files.where(F.col("kind") == "bundle").select(*IngestRun.KEY, "if_exists")
-    counts = run.member_decoded.where(F.col("row_no") > 0).groupBy(*IngestRun.KEY, "member_no").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    members = run.member_tables.join(arch, IngestRun.KEY).join(counts, IngestRun.KEY + ["member_no"], "left").select(
-        F.col("target").alias("destination"), "feed_id", "message_id",
-        F.concat(F.col("file_name"), F.lit("/"), F.col("member")).alias("file_name"),
-        "received_at", "part_no", "if_exists", F.coalesce("n_rows", F.lit(0)).cast(LongType()).alias("n_rows"),
-    )
-    files = single.unionByName(members)
-    keep = run.kept_files(files)
-    return files.join(keep, ["destination", "feed_id", "message_id", "file_name"], "left_semi").select(
-        "feed_id", "destination", "file_name", "n_rows"
-    )
+    return keep_by_mode(_runnable_run(spark, base).placed).select("feed_id", "destination", "file_name", "n_rows")
 
 
 def append_ledger(spark: SparkSession, base: str) -> DataFrame:
     """New ledger entries of a run: one per feed ledger and loaded file name."""
-    wh = fresh_warehouse(spark, "append-ledger")
-    inputs = inputs_for_batch(spark, base, wh, 1)
-    run_batch(IngestRun(inputs, feeds=runnable(inputs.feeds)), wh, 1)
+    wh, _ = _batch(spark, base, None, "append-ledger")
     return spark.read.parquet(wh.ledger).select("ledger_name", "file_name", "file_key", "feed_id")
 
 
+def written_tables(spark: SparkSession, wh: Warehouse) -> list[tuple]:
+    """(table, mode, columns, rows, files) of every table of the warehouse, each read back."""
+    log = T.read_write_log(spark, wh.tables)
+    live = log.join(T.live_batches(log), ["table", "batch_id"])
+    found = live.groupBy("table").agg(F.min("mode").alias("mode"), F.sum("n_files").alias("n_files")).collect()
+    tables = []
+    for r in found:
+        rows = T.read_landed_table(spark, wh.tables, r.table)
+        columns = [c for c in rows.columns if c != "updated_datetime"]
+        tables.append((r.table, r.mode, columns, rows.count(), r.n_files))
+    return tables
+
+
 def write_table(spark: SparkSession, base: str) -> DataFrame:
     """Write every single-table destination by its mode and report what each holds."""
-    wh = fresh_warehouse(spark, "write-table")
-    inputs = inputs_for_batch(spark, base, wh, 1)
-    run = IngestRun(inputs, feeds=runnable(inputs.feeds))
-    out = run_batch(run, wh, 1, ("attachments", "text_links", "html_links"))
-    files = {
-        r.destination: r.n
-        for r in out["staged"].select("destination", "feed_id", "message_id", "file_name").distinct()
-        .groupBy("destination").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    rows = []
-    for t in out["tables"]:
-        # Read each table back: its row count is what the table holds now.
-        df = T.read_landed_table(spark, wh.tables, t["table"])
-        rows.append((t["table"], t["mode"], df.count() if df is not None else 0, files.get(t["table"], 0)))
+    wh, _ = _batch(spark, base, ("attachments", "text_links", "html_links"), "write-table")
+    rows = [(table, mode, n_rows, n_files) for table, mode, _, n_rows, n_files in written_tables(spark, wh)]
     return spark.createDataFrame(rows, "destination STRING, mode STRING, n_rows BIGINT, n_files BIGINT")
 
 
 def write_routed(spark: SparkSession, base: str) -> DataFrame:
     """Write each bundle member table under its feed's dataset, with its own columns."""
-    wh = fresh_warehouse(spark, "write-routed")
-    inputs = inputs_for_batch(spark, base, wh, 1)
-    run = IngestRun(inputs, feeds=runnable(inputs.feeds))
-    out = run_batch(run, wh, 1, ("bundles",))
-    specs = {s.table: s.columns for s in table_specs(run, out["staged"])}
-    counts = {r.destination: r.n for r in out["staged"].groupBy("destination").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(t, specs[t], counts.get(t, 0)) for t in specs]
+    wh, _ = _batch(spark, base, ("bundles",), "write-routed")
+    rows = [(table, columns, n_rows) for table, _, columns, n_rows, _ in written_tables(spark, wh)]
     return spark.createDataFrame(rows, "table STRING, columns ARRAY<STRING>, n_rows BIGINT")
 
 
-def write_with_fallback(spark: SparkSession, base: str, run_date: str | None = None) -> DataFrame:
-    """Schema-drift alerts of bundle members, each sent to the dated fallback table."""
-    inputs = IngestInputs.from_tables(spark, base)
-    if run_date is not None:
-        inputs.as_of = f"{run_date} 00:00"
-    run = IngestRun(inputs, feeds=runnable(inputs.feeds))
-    m = run.member_tables.where(F.col("drift"))
-    return m.select(
-        F.col("_table").alias("table"),
-        F.col("target").alias("fallback"),
-        "member",
-        F.col("cleaned").alias("columns"),
-        "expected",
+def write_with_fallback(spark: SparkSession, base: str, run_date: str = DEFAULT_AS_OF[:10]) -> DataFrame:
+    """Write bundles, members with other columns to dated fallback tables, and return the stored alerts of these."""
+    wh, _ = _batch(spark, base, ("bundles",), "write-with-fallback", as_of=f"{run_date} 00:00")
+    return spark.read.parquet(wh.alerts).where("kind = 'drift'").select(
+        "table", F.col("destination").alias("fallback"), "member", "columns", "expected"
     )
 
 
@@ -446,14 +454,34 @@ def rerun_ingest(spark: SparkSession, base: str) -> DataFrame:
     return stage(outcome_counts(out["outcomes"]), "rerun-counts")
 
 
+def run_log_rows(run: IngestRun, due: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What a run did for each due feed: messages matched, and files found, loaded, skipped and failed."""
+    matched = run.pairs.groupBy("feed_id").agg(F.count("*").alias("messages_matched"))
+    counts = outcome_counts(outcomes).withColumnRenamed("dead_letters", "files_failed").withColumn(
+        "files_found", F.col("files_loaded") + F.col("files_skipped") + F.col("files_failed")
+    )
+    names = ["messages_matched", "files_found", "files_loaded", "files_skipped", "files_failed", "rows_loaded"]
+    return due.select("feed_id").join(matched, "feed_id", "left").join(counts, "feed_id", "left").select(
+        instant(run.inputs.as_of, run.inputs.zone).alias("run_at"),
+        "feed_id",
+        *[F.coalesce(name, F.lit(0)).cast(LongType()).alias(name) for name in names],
+    )
+
+
 def scheduled_run(spark: SparkSession, base: str, wh: Warehouse, batch_id: int, as_of: str,
-                  stop_after: str | None = None) -> DataFrame:
-    """One scheduled run into ``wh``: due feeds at local ``as_of``, every kind of feed."""
+                  stop_after: str | None = None, only_received: bool = False) -> DataFrame:
+    """One scheduled run into ``wh``: due feeds at local ``as_of``, every kind of feed.
+
+    With ``only_received``, mail that arrived after ``as_of`` is left for later runs.
+    """
     inputs = inputs_for_batch(spark, base, wh, batch_id, as_of=as_of)
+    if only_received:
+        inputs.mailbox = inputs.mailbox.where(F.col("received_at") <= instant(as_of, inputs.zone))
     due = inputs.feeds.where(routing.due_condition(as_of))
     # Feeds with faulty column lists load nothing but are still reported.
     run = IngestRun(inputs, feeds=due.where(F.col("problem").isNull() | (F.col("problem") == "file_type")))
     out = run_batch(run, wh, batch_id, stop_after=stop_after)
+    T.append_batch(run_log_rows(run, due, out["outcomes"]), wh.run_log, batch_id)
     per_feed = outcome_counts(out["outcomes"])
     day, hour = routing.as_of_parts(as_of)
     loaded = F.coalesce(F.col("files_loaded"), F.lit(0)) > 0
@@ -465,6 +493,23 @@ def scheduled_run(spark: SparkSession, base: str, wh: Warehouse, batch_id: int,
     )
 
 
+def run_in_turn(spark: SparkSession, base: str, wh: Warehouse, run_times: Sequence[str]) -> None:
+    """Scheduled runs at local times, each from the tables, ledger and cursors that earlier ones left.
+
+    A run's time gives its batch id, so a run that is repeated rewrites what it wrote.
+    """
+    for as_of in run_times:
+        minutes = datetime.fromisoformat(as_of) - datetime(1970, 1, 1)
+        scheduled_run(spark, base, wh, minutes // timedelta(minutes=1), as_of, only_received=True)
+
+
+def feed_run_log(spark: SparkSession, base: str, run_times: Sequence[str] = RUN_TIMES) -> DataFrame:
+    """The stored log of scheduled runs in turn: one row per run and feed due in it."""
+    wh = fresh_warehouse(spark, "run-log")
+    run_in_turn(spark, base, wh, run_times)
+    return spark.read.parquet(wh.run_log).drop("batch_id")
+
+
 def scheduled_ingest_run(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One scheduled run at local ``as_of``: due feeds ingested, ledger, dead letters and cursors written."""
     wh = fresh_warehouse(spark, "scheduled-run")
@@ -504,18 +549,17 @@ def replay_ingest_batch(spark: SparkSession, base: str, batch_id: int = 1, stop:
 
 def warehouse_summary(spark: SparkSession, base: str, wh: Warehouse) -> DataFrame:
     """Row count of every destination table and ledger entries of its feed."""
-    log = spark.read.parquet(wh.landed_log).select("destination", "feed_id").distinct()
-    dests = [r.destination for r in log.select("destination").distinct().collect()]
-    counts = []
-    for d in dests:
-        df = T.read_landed_table(spark, wh.tables, d)
-        counts.append((d, df.count() if df is not None else 0))
+    counts = [(table, n_rows) for table, _, _, n_rows, _ in written_tables(spark, wh)]
     sizes = spark.createDataFrame(counts, "destination STRING, n_rows BIGINT")
-    feeds = load_feeds(spark, base).select("feed_id", "ledger_name")
+    # Tables of a bundle feed are named after its dataset.
+    feeds = load_feeds(spark, base).select(
+        "ledger_name", F.when(F.col("file_type") == BUNDLE_TYPE, F.concat("destination", F.lit("."))).otherwise(F.col("destination")).alias("_to"),
+        (F.col("file_type") == BUNDLE_TYPE).alias("_many"),
+    )
     old = IngestInputs.from_tables(spark, base).ledger.select("ledger_name", "file_name")
     new = spark.read.parquet(wh.ledger).select("ledger_name", "file_name") if T._exists(spark, wh.ledger) else old.limit(0)
     entries = old.unionByName(new).distinct().groupBy("ledger_name").agg(F.count(F.lit(1)).alias("ledger_entries"))
-    per_dest = log.join(feeds, "feed_id").select("destination", "ledger_name").distinct()
-    return sizes.join(per_dest, "destination", "left").join(entries, "ledger_name", "left").select(
+    of_feed = (F.col("destination") == F.col("_to")) | (F.col("_many") & F.startswith("destination", "_to"))
+    return sizes.join(feeds, of_feed, "left").join(entries, "ledger_name", "left").select(
         "destination", "n_rows", F.coalesce("ledger_entries", F.lit(0)).cast(LongType()).alias("ledger_entries")
-    )
+    ).distinct()

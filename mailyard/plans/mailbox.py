@@ -23,7 +23,7 @@ from mailyard.functions.mail import (
     shared_link as shared_link_expr,
 )
 from mailyard.operators import routing
-from mailyard.plans.ingest import DEFAULT_AS_OF, DEFAULT_ZONE, MAILBOX_ORDER, IngestInputs, IngestRun
+from mailyard.plans.ingest import DEFAULT_AS_OF, DEFAULT_ZONE, IngestInputs, IngestRun
 from mailyard.session import session_zone
 from mailyard.sources import decode as D
 from mailyard.sources import mail as M
@@ -256,18 +256,18 @@ def _bundle_urls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_sniffed(spark: SparkSession, base: str) -> DataFrame:
-    """Each bundle member decoded by its content: CSV, else workbook, else skipped."""
+    """Each bundle member decoded by its content: CSV, else workbook, else skipped, as are unreadable ones."""
     urls = _bundle_urls(spark, base).select("url").distinct()
     archives = _remote_archives(spark, base).join(urls, "url", "left_semi")
     members = D.unzip_members(archives, "content").where(
         (F.col("member_no") > 0) & ~F.col("member").endswith("/")
     )
     files = members.select("url", "member", F.lit("sniff").alias("_as"), F.col("member_bytes").alias("_bytes"))
-    out = D.decode_files(files, "_as", "_bytes").where(F.col("error").isNull())
+    out = D.decode_files(files, "_as", "_bytes")
     return out.select(
         "url", "member", "row_no", "record",
         F.when(F.col("row_no") == 0, F.col("columns")).alias("columns"),
-        F.col("decoded_as").alias("kind"),
+        F.coalesce("decoded_as", F.lit("skipped")).alias("kind"),
     )
 
 
@@ -354,6 +354,3 @@ def project_rename(spark: SparkSession, base: str) -> DataFrame:
         .when(F.size(missing) > 0, F.lit("missing_columns"))
     )
     return j.select("feed_id", "message_id", "file_name", missing.alias("missing"), error.alias("error"))
-
-
-ORDER = MAILBOX_ORDER

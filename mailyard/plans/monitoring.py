@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import reduce
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyard.functions.campaign import daily_spend
+from mailyard.functions.mail import instant
 from mailyard.operators import routing
 from mailyard.operators.prepare import from_statistics
 from mailyard.operators.reports import CHANNELS, COHORT_FLOW
@@ -24,11 +23,6 @@ LEAST_DAYS = 7
 FACTOR = 2
 
 
-def instant(local_time: str, zone: str = DEFAULT_ZONE) -> Column:
-    """The instant of a local ``yyyy-MM-dd HH:mm`` time, whatever the session's zone."""
-    return F.lit(datetime.fromisoformat(local_time).replace(tzinfo=ZoneInfo(zone)))
-
-
 # ---------------------------------------------------------------- feeds
 
 
@@ -75,7 +69,7 @@ def feed_gaps(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> Dat
     feeds = load_feeds(spark, base)
     headers = M.parse_messages(M.read_mailbox(spark, base)).select("received_at", "from_header", "subject")
     pairs = routing.match_feeds(headers, feeds, DEFAULT_ZONE, session_zone(spark), apply_cursor=False)
-    return silent_stretches(pairs.select("feed_id", "received_at"), feeds, instant(as_of))
+    return silent_stretches(pairs.select("feed_id", "received_at"), feeds, instant(as_of, DEFAULT_ZONE))
 
 
 # ------------------------------------------------------------ campaigns

@@ -6,11 +6,13 @@ destination table gets real text columns in its declared order plus
 so each table write is a partition-pruned read of the stage -- the
 per-destination loop on the driver handles table names only, never rows.
 
-Every append is keyed by ``batch_id``: a batch writes its own partition
-with dynamic partition overwrite, so replaying a batch after a failure
-rewrites that partition instead of adding rows a second time.  Writes go
-in the order data, ledger, state, so a crash between them leaves a state
-that the replay repairs.
+Every batch writes into folders of its own, named by ``batch_id``, so replaying
+it after a failure rewrites them instead of adding rows a second time.  What a
+table holds is said by the log of writes beside it: all of its batches, or the
+latest one where files replace each other.  A batch enters the log once all of its
+tables are written; until then readers see the tables as they were.  Writes go in
+the order data, ledger, state, so a crash between them leaves a state that the
+replay repairs.
 """
 
 from __future__ import annotations
@@ -34,9 +36,33 @@ def table_location(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
+def write_log(warehouse: str) -> str:
+    return table_location(warehouse, "_writes")
+
+
+def read_write_log(spark: SparkSession, warehouse: str, before_batch: int | None = None) -> DataFrame | None:
+    """Tables written by each batch, of batches before ``before_batch``: table, mode, columns, newest, n_files."""
+    if not _exists(spark, write_log(warehouse)):
+        return None
+    log = spark.read.parquet(write_log(warehouse))
+    return log if before_batch is None else log.where(F.col("batch_id") < before_batch)
+
+
+def live_batches(log: DataFrame) -> DataFrame:
+    """(table, batch_id) of the batches whose rows a table holds."""
+    latest = log.groupBy(F.col("table").alias("_of")).agg(F.max("batch_id").alias("_latest"))
+    held = (F.col("mode") != "replace") | (F.col("batch_id") == F.col("_latest"))
+    return log.join(latest, F.col("table") == F.col("_of")).where(held).select("table", "batch_id")
+
+
 def read_landed_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
-    path = table_location(warehouse, table)
-    return spark.read.option("mergeSchema", True).parquet(path) if _exists(spark, path) else None
+    """What a table holds now, in its own columns; nothing if it was never written."""
+    log = read_write_log(spark, warehouse)
+    if log is None:
+        return None
+    batches = sorted(r.batch_id for r in live_batches(log.where(F.col("table") == table)).collect())
+    folders = [f"{table_location(warehouse, table)}/batch_id={b}" for b in batches]
+    return spark.read.option("mergeSchema", True).parquet(*folders) if folders else None
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -53,7 +79,6 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 @dataclass
 class TableSpec:
     table: str
-    mode: str  # append, replace or fail
     columns: list[str]
 
 
@@ -77,33 +102,11 @@ def as_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def write_tables(staged: DataFrame, specs: list[TableSpec], warehouse: str, batch_id: int) -> list[dict]:
-    """Write every destination table by its mode; returns one summary per table.
-
-    ``append`` rewrites only this batch's partition; ``replace`` overwrites
-    the table; ``fail`` writes only when the table does not exist yet.  A replayed
-    batch finds the ``fail`` tables it wrote itself, which count as written.
-    """
-    spark = staged.sparkSession
-    out = []
+def write_tables(staged: DataFrame, specs: list[TableSpec], warehouse: str, batch_id: int) -> None:
+    """Write the rows each destination takes from this batch, none for header-only files."""
     for spec in specs:
         rows = staged.where(F.col("destination") == F.lit(spec.table))
-        path = table_location(warehouse, spec.table)
-        data = as_columns(rows, spec.columns)
-        if spec.mode == "append":
-            append_batch(data, path, batch_id)
-        elif spec.mode == "replace":
-            data.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
-        elif spec.mode == "fail":
-            if _exists(spark, path):
-                own = spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-                out.append({"table": spec.table, "mode": spec.mode, "written": own})
-                continue
-            data.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
-        else:
-            raise ValueError(f"unknown write mode {spec.mode!r} for {spec.table}")
-        out.append({"table": spec.table, "mode": spec.mode, "written": True})
-    return out
+        append_batch(as_columns(rows, spec.columns), table_location(warehouse, spec.table), batch_id)
 
 
 def ledger_rows(loaded_files: DataFrame, batch_id: int) -> DataFrame:
@@ -133,10 +136,6 @@ def read_ledger_table(spark: SparkSession, ledger_path: str) -> DataFrame | None
     return spark.read.parquet(ledger_path).select("ledger_name", "file_name")
 
 
-def append_state(state: DataFrame, state_path: str, batch_id: int) -> None:
-    append_batch(state, state_path, batch_id)
-
-
 def latest_state(spark: SparkSession, state_path: str) -> DataFrame | None:
     """Each feed's newest cursor: the row of its highest ``batch_id``."""
     if not _exists(spark, state_path):
@@ -145,7 +144,3 @@ def latest_state(spark: SparkSession, state_path: str) -> DataFrame | None:
     return s.groupBy("feed_id").agg(
         F.max_by(F.struct("last_run_date", "last_run_hour"), F.col("batch_id")).alias("c")
     ).select("feed_id", "c.last_run_date", "c.last_run_hour")
-
-
-def append_dead_letters(dead: DataFrame, path: str, batch_id: int) -> None:
-    append_batch(dead, path, batch_id)

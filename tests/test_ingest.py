@@ -9,7 +9,6 @@ mailbox lands.
 
 import os
 from collections import Counter
-from types import SimpleNamespace
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -24,11 +23,9 @@ from mailyard.plans.ingest_jobs import (
     run_batch,
     runnable,
     scheduled_run,
-    table_specs,
-    with_refused,
 )
 from mailyard.plans.ingest import DEFAULT_AS_OF
-from mailyard.sinks.tables import TableSpec, read_landed_table, write_tables
+from mailyard.sinks.tables import read_write_log
 from mailyard.streaming import ingest_stream as S
 
 from .helpers import spark_rows
@@ -123,7 +120,7 @@ def test_stream_with_restart_equals_one_batch(spark, base, scratch_dir):
     batch = landed(S.landed_rows(spark, whole))
     assert streamed == batch
     assert sum(batch.values()) > 0
-    batches = {r.batch_id for r in spark.read.parquet(wh.landed_log).select("batch_id").distinct().collect()}
+    batches = {r.batch_id for r in read_write_log(spark, wh.tables).select("batch_id").distinct().collect()}
     assert len(batches) >= 2
 
 
@@ -171,43 +168,3 @@ def test_stream_batch_replayed_after_crash_adds_nothing(spark, base, scratch_dir
     assert landed(S.landed_rows(spark, wh)) == landed(S.landed_rows(spark, whole))
     ledger = [(r.ledger_name, r.file_name) for r in spark.read.parquet(wh.ledger).collect()]
     assert len(ledger) == len(set(ledger))
-
-
-def test_fail_tables_take_one_batch(spark, scratch_dir):
-    rows = spark.sql("SELECT 't' destination, map('a', 'x') record, current_timestamp() updated_datetime")
-    specs = [TableSpec("t", "fail", ["a"])]
-    # The second write is a replay of the first.
-    written = [write_tables(rows, specs, scratch_dir, batch)[0]["written"] for batch in (1, 1, 2)]
-    assert written == [True, True, False]
-
-
-def test_files_that_a_table_refuses_are_dead_letters(spark):
-    log = spark.sql(
-        "SELECT 't' destination, 1 feed_id, message_id, file_name, 0 part_no, 'fail' if_exists "
-        "FROM VALUES ('m1', 'a.csv'), ('m2', 'b.csv') AS v(message_id, file_name)"
-    )
-    outcomes = log.selectExpr(
-        "feed_id", "message_id", "part_no", "file_name", "'loaded' outcome", "string(null) stage",
-        "string(null) failed_stage", "string(null) error", "5L rows",
-    )
-    staged = log.where("message_id = 'm1'")
-    for written, want in ((True, {"a.csv": "loaded", "b.csv": "dead_letter"}), (False, dict.fromkeys(["a.csv", "b.csv"], "dead_letter"))):
-        got = with_refused(spark, outcomes, log, staged, [{"table": "t", "written": written}]).collect()
-        assert {r.file_name: r.outcome for r in got} == want
-        assert all((r.stage, r.rows) == ((None, 5) if r.outcome == "loaded" else ("write", 0)) for r in got)
-
-
-def test_fallback_table_has_the_columns_of_all_members(spark, scratch_dir):
-    members = spark.sql(
-        "SELECT 't' target, 1 feed_id, current_timestamp() received_at, 'm' message_id, n member_no, cleaned "
-        "FROM VALUES (1, array('a', 'b')), (2, array('A', 'c')) AS v(n, cleaned)"
-    )
-    feeds = spark.sql("SELECT 1 feed_id, 'x' destination, 'append' if_exists, array('a') output_list")
-    staged = spark.sql(
-        "SELECT 't' destination, record, current_timestamp() updated_datetime "
-        "FROM VALUES (map('a', '1', 'b', '2')), (map('A', '3', 'c', '4')) AS v(record)"
-    )
-    specs = table_specs(SimpleNamespace(feeds=feeds, member_tables=members), staged)
-    write_tables(staged, specs, scratch_dir, 1)
-    got = read_landed_table(spark, scratch_dir, "t").select("a", "b", "c").collect()
-    assert {tuple(r) for r in got} == {("1", "2", None), ("3", None, "4")}
