@@ -48,8 +48,17 @@ GRANTS = {
     "and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
     "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are "
-    "permitted provided that the following conditions are met",
+    # The last condition of two, with the disclaimer right behind it.
+    "BSD-2-Clause": "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT "
+    "HOLDERS AND CONTRIBUTORS",
+    "BSD-3-Clause": "the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission",
+    "AGPL-3.0": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+    "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "LGPL-3.0": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+    "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "LGPL-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+    "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
     "GPL-3.0": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "GPL-2.0": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
@@ -123,8 +132,10 @@ def find_licenses(
     ``notices`` are pairs of a license and a notice's text, by default
     :func:`known_notices`; a few thousand at most, as they are sent to all tasks.
     Notices under five words are ignored.  Texts without a notice, empty and
-    null ones have no row; rows that repeat each have theirs.  Of notices that begin
-    at the same word, the one contained most counts.  Other columns are ignored.
+    null ones have no row; rows that repeat each have theirs.  Every notice that a
+    text contains in full counts; of others that begin at the same word, only the one
+    contained most.  Whole texts are read, however long.  Other columns are ignored; an
+    empty table gives an empty result.
 
     Returns doc_id, license, notice (the best match), containment, at_word (where it
     begins, counted in words from 0).
@@ -152,6 +163,7 @@ def find_licenses(
         .where(F.size("hits") > 0)
     )
     shared = F.array_intersect("wanted", "found")
+    found = F.struct("containment", F.size("wanted").alias("n"), "license", "notice")
     return (
         hits.withColumn("band", F.explode("hits"))
         .join(lookup, "band")
@@ -159,7 +171,8 @@ def find_licenses(
         .where(F.col("containment") >= contained)
         .withColumn("at_word", F.array_position("found", F.get(shared, F.lit(0))) - 1)
         .groupBy("row", "doc_id", "at_word")
-        .agg(F.max(F.struct("containment", F.size("wanted").alias("n"), "license", "notice")).alias("best"))
+        .agg(F.max(found).alias("best"), F.collect_set(F.when(F.col("containment") == 1, found)).alias("in_full"))
+        .withColumn("best", F.explode(F.when(F.size("in_full") > 0, F.col("in_full")).otherwise(F.array("best"))))
         .groupBy("row", "doc_id", "best.license")
         .agg(F.max(F.struct("best.containment", "best.n", "best.notice", "at_word")).alias("best"))
         .select("doc_id", "license", "best.notice", "best.containment", "best.at_word")

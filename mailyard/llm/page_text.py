@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 from mailyard.llm.frames import table, whole
 
+# What follows a tag's name.  Quotes hold a value only after "=", elsewhere they are plain
+# characters; nothing is read twice, and a tag that never ends takes the rest of the page.
+REST = r"""(?>=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe)\b{REST}(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{REST})(?:>|\Z)",
     re.I | re.S,
 )
 NAMED = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -43,6 +46,7 @@ SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 PATH_SIZE, WORD_SIZE, MEASURES = 320, 16, 4
 INPUT = PATH_SIZE + WORD_SIZE + MEASURES
 HIDDEN = 12
+LONG_PAGE = 2048
 
 Block = tuple[tuple[str, ...], str, float]
 
@@ -130,12 +134,15 @@ def new_weights(rng: np.random.Generator) -> dict[str, np.ndarray]:
     return sides | {"out": near_zero(2 * HIDDEN + INPUT, 1), "out_b": near_zero(1, 1)}
 
 
-def _read(x: np.ndarray, weights: dict, side: str) -> tuple[np.ndarray, list]:
-    """States of one direction over x (pages, blocks, inputs), and what training needs of each step."""
-    gates = x @ weights[f"{side}_x"] + weights[f"{side}_b"][0]
-    h = c = np.zeros((len(x), HIDDEN), np.float32)
-    states, steps = np.empty((*x.shape[:2], HIDDEN), np.float32), []
-    for t in range(x.shape[1]):
+def _gates(x: np.ndarray, weights: dict, side: str) -> np.ndarray:
+    return x @ weights[f"{side}_x"] + weights[f"{side}_b"][0]
+
+
+def _read(gates: np.ndarray, weights: dict, side: str, steps: list | None = None) -> np.ndarray:
+    """States of one direction over (pages, blocks, gates); ``steps`` takes what training needs of each."""
+    h = c = np.zeros((len(gates), HIDDEN), np.float32)
+    states = np.empty((*gates.shape[:2], HIDDEN), np.float32)
+    for t in range(gates.shape[1]):
         a = gates[:, t] + h @ weights[f"{side}_h"]
         i, f, o = np.split(_sigmoid(a[:, : 3 * HIDDEN]), 3, axis=1)
         g = np.tanh(a[:, 3 * HIDDEN :])
@@ -143,8 +150,9 @@ def _read(x: np.ndarray, weights: dict, side: str) -> tuple[np.ndarray, list]:
         c = f * c + i * g
         h = o * np.tanh(c)
         states[:, t] = h
-        steps.append((i, f, o, g, c, *before))
-    return states, steps
+        if steps is not None:
+            steps.append((i, f, o, g, c, *before))
+    return states
 
 
 def _turned(lengths: np.ndarray, width: int) -> np.ndarray:
@@ -156,12 +164,30 @@ def _turned(lengths: np.ndarray, width: int) -> np.ndarray:
 def label(x: np.ndarray, lengths: np.ndarray, weights: dict) -> tuple[np.ndarray, tuple]:
     """Chance of each block to be main text."""
     turn = _turned(lengths, x.shape[1])[:, :, None]
-    ahead, steps = _read(x, weights, "ahead")
-    back, back_steps = _read(np.take_along_axis(x, turn, 1), weights, "back")
+    steps, back_steps = [], []
+    ahead = _read(_gates(x, weights, "ahead"), weights, "ahead", steps)
+    back = _read(_gates(np.take_along_axis(x, turn, 1), weights, "back"), weights, "back", back_steps)
     joined = np.concatenate([ahead, np.take_along_axis(back, turn, 1), x], axis=2)
     return _sigmoid((joined @ weights["out"] + weights["out_b"][0])[:, :, 0]), (turn, steps, back_steps, joined)
 
 
+def label_long(blocks: list[Block], weights: dict, places: dict[str, tuple[int, float]]) -> np.ndarray:
+    """What :func:`label` gives for one page, from half a kilobyte for each block.
+
+    Inputs are turned into gates in stretches, so only those are kept for the whole page.
+    """
+    ahead, back = [np.empty((1, len(blocks), 4 * HIDDEN), np.float32) for _ in range(2)]
+    score = np.empty(len(blocks), np.float32)
+    for start in range(0, len(blocks), LONG_PAGE):
+        part = slice(start, start + LONG_PAGE)
+        x = vectors(blocks[part], places)
+        ahead[0, part], back[0, part] = _gates(x, weights, "ahead"), _gates(x, weights, "back")
+        score[part] = (x @ weights["out"][2 * HIDDEN :])[:, 0]
+    score += (_read(ahead, weights, "ahead")[0] @ weights["out"][:HIDDEN])[:, 0]
+    score += (_read(back[:, ::-1], weights, "back")[0, ::-1] @ weights["out"][HIDDEN : 2 * HIDDEN])[:, 0]
+    return _sigmoid(score + weights["out_b"][0])
+
+
 def _unroll(x: np.ndarray, steps: list, slope: np.ndarray, weights: dict, side: str) -> dict[str, np.ndarray]:
     """Gradients of one direction, from the slopes of its states."""
     gates = np.empty((*x.shape[:2], 4 * HIDDEN), np.float32)
@@ -299,14 +325,16 @@ def main_texts(pages: list[str], weights: dict, places: dict[str, tuple[int, flo
     """The main text of each page: its main blocks joined by blank lines."""
     blocks = [read_blocks(page) for page in pages]
     texts = [""] * len(pages)
-    order = sorted((i for i, b in enumerate(blocks) if b), key=lambda i: len(blocks[i]))
+    chances = {i: label_long(b, weights, places) for i, b in enumerate(blocks) if len(b) > LONG_PAGE}
+    order = sorted((i for i, b in enumerate(blocks) if b and i not in chances), key=lambda i: len(blocks[i]))
     while order:
         # Pages of like length are read together, fewer at a time the longer they are.
-        run = order[: max(1, 2048 // len(blocks[order[min(63, len(order) - 1)]]))][:64]
+        run = order[: max(1, LONG_PAGE // len(blocks[order[min(63, len(order) - 1)]]))][:64]
         del order[: len(run)]
         x, lengths = padded([vectors(blocks[i], places) for i in run])
-        for i, chances in zip(run, label(x, lengths, weights)[0]):
-            texts[i] = "\n\n".join(b[1] for b, chance in zip(blocks[i], chances) if chance >= 0.5)
+        chances |= zip(run, label(x, lengths, weights)[0])
+    for i, found in chances.items():
+        texts[i] = "\n\n".join(b[1] for b, chance in zip(blocks[i], found) if chance >= 0.5)
     return texts
 
 

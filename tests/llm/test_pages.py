@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 import pytest
 
@@ -78,3 +79,30 @@ def test_labels_hold_on_unseen_layouts():
             right += sum((chances >= 0.5) == np.array(labels, bool))
             total += len(labels)
     assert right / total > 0.98
+
+
+def test_quotes_hold_values_only_after_an_equals_sign():
+    html = """<p data-x=it's>Hello there</p><p>Second one isn't here</p><p title='a > b' "odd>third</p><p class = "x>y">4</p>"""
+    assert [text for _, text, _ in page_text.read_blocks(html)] == ["Hello there", "Second one isn't here", "third", "4"]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<p x=", "<!", "<script ", "<p>it's <", '<a b="', "<a b='\"", "</"])
+def test_broken_pages_are_read_once(piece):
+    started = time.monotonic()
+    page_text.read_blocks(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 30
+
+
+def test_long_pages_are_labelled_like_short_ones(spark):
+    import numpy as np
+
+    rng, places = np.random.default_rng(7), {}
+    blocks = [block for _ in range(400) for block in page_text.draw_page(rng)[0]]
+    assert len(blocks) > page_text.LONG_PAGE
+    x, lengths = page_text.padded([page_text.vectors(blocks, places)])
+    weights = page_text.trained()
+    assert np.allclose(page_text.label_long(blocks, weights, places), page_text.label(x, lengths, weights)[0][0], atol=1e-4)
+    html = "<article>" + "".join(f"<p>paragraph number {i} of many</p>" for i in range(5000)) + "</article>"
+    rows = spark.createDataFrame([(1, "u", html, "x")], "page_id long, url string, html string, text string")
+    assert page_text.extract(rows).first().text.count("\n\n") == 4999
+    assert page_text.extract(rows.limit(0)).count() == 0

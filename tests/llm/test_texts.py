@@ -105,3 +105,24 @@ def test_licenses_are_told_apart(documents):
     assert got == {(1, "GPL-3.0"), (2, "CC-BY-NC-4.0"), (2, "MIT")}
     own = licenses.find_licenses(documents(*rows), [("none", "license of this text is not known")]).collect()
     assert [(r.doc_id, r.at_word) for r in own] == [(3, 1)]
+
+
+def test_related_licenses_keep_their_names(documents):
+    gpl = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+    gpl += "the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    conditions = "and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    software = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+    name = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    name += "products derived from this software without specific prior written permission. "
+    both = "Licensed under the GNU General Public License, version {}. "
+    texts = {
+        "GPL-3.0": gpl.format("", ",", 3), "AGPL-3.0": gpl.format("Affero ", ",", 3),
+        "LGPL-3.0": gpl.format("Lesser ", ",", 3), "LGPL-2.1": gpl.format("Lesser ", ";", "2.1"),
+        "BSD-2-Clause": conditions + software, "BSD-3-Clause": conditions + name + software,
+        "GPL-2.0 GPL-3.0": both.format(2) + "words " * 200_000 + both.format(3),
+    }
+    rows = [(i, text) for i, text in enumerate(texts.values())]
+    got = licenses.find_licenses(documents(*rows, rows[0])).collect()
+    want = Counter((i, name) for i, names in enumerate(texts) for name in names.split()) + Counter([(0, "GPL-3.0")])
+    assert Counter((r.doc_id, r.license) for r in got) == want
+    assert licenses.find_licenses(documents()).count() == 0
