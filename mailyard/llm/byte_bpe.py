@@ -30,7 +30,7 @@ from mailyard.llm.frames import table, whole
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SLICE_CHARS = 500_000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 
 def byte_characters() -> list[str]:

@@ -31,6 +31,13 @@ def largest(df: DataFrame, column: str) -> int:
     return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("long")).first()[0]
 
 
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many underscores in front as it takes to clash with no column."""
+    taken = {column.lower() for column in docs.columns}
+    longest = max((len(column) - len(column.lstrip("_")) for column in taken), default=0)
+    return ["_" * (longest + 1) + name for name in names]
+
+
 def drop_losers(docs: DataFrame, decided: DataFrame, id_col: Column, digest: Column) -> DataFrame:
     """The rows of ``docs`` that stay, all columns as they are.
 
@@ -38,14 +45,15 @@ def drop_losers(docs: DataFrame, decided: DataFrame, id_col: Column, digest: Col
     and digest count as one row and are returned once, if one of them stays.
     Only the rows to drop or merge are joined, usually far fewer than stay.
     """
+    of, with_, stays, n = unused(docs, "of", "with", "stays", "n")
     marks = (
-        decided.groupBy(F.col("doc_id").alias("of"), F.col("digest").alias("with"))
-        .agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
-        .where(~F.col("stays") | (F.col("n") > 1))
+        decided.groupBy(F.col("doc_id").alias(of), F.col("digest").alias(with_))
+        .agg(F.max("kept").alias(stays), F.count("*").alias(n))
+        .where(~F.col(stays) | (F.col(n) > 1))
+    )
+    hit = id_col.eqNullSafe(F.col(of)) & (digest == F.col(with_))
+    repeated = docs.join(marks.where(F.col(stays)), hit, "left_semi")
+    once = repeated.groupBy(id_col.alias(of), digest.alias(with_)).agg(
+        F.min_by(F.struct("*"), F.xxhash64(F.struct("*"))).alias("doc")
     )
-    # Packed, a row's own columns can't clash with these.
-    rows = docs.select(F.struct("*").alias("row"), id_col.alias("id"), digest.alias("digest"))
-    hit = F.col("id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("with"))
-    repeated = rows.join(marks.where("stays"), hit, "left_semi")
-    once = repeated.groupBy("id", "digest").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
-    return rows.join(marks, hit, "left_anti").select("row.*").unionByName(once.select("row.*"))
+    return docs.join(marks, hit, "left_anti").unionByName(once.select("doc.*"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyard.llm.frames import cut, table, whole
+from mailyard.llm.frames import cut, table, unused, whole
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -157,20 +157,18 @@ def repeat_documents(
     are left out.  All columns stay as they are.
     """
     placed = place(docs, id_col, text_col, source_col, weights, share, most_epochs, seed)
-    times = (
+    of, key, times, time = unused(docs, "of", "key", "times", "time")
+    taken = (
         placed.where("taken > 0")
-        .groupBy(F.col("doc_id").alias("of"), F.col("key").alias("at"))
-        .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("times"))
-        .where("times > 0")
-    )
-    # Packed, a row's own columns can't clash with these.
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col(id_col).alias("id"), random_key(seed, id_col, text_col).alias("key")
+        .groupBy(F.col("doc_id").alias(of), F.col("key").alias(key))
+        .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias(times))
+        .where(F.col(times) > 0)
     )
+    same = F.col(id_col).eqNullSafe(F.col(of)) & (random_key(seed, id_col, text_col) == F.col(key))
     return (
-        rows.join(times, F.col("id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("at")))
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
-        .select("row.*")
+        docs.join(taken, same)
+        .withColumn(time, F.explode(F.sequence(F.lit(1), F.col(times))))
+        .select(*docs.columns)
     )
 
 
