@@ -1,18 +1,22 @@
 """Removing passages that occur more than once, by distributed prefix doubling.
 
-Strings are named by hashes, and a string of twice the length by the pair of
-names of its halves.  Spark sorts the names; a position whose string has a name of
-its own is settled, the others go on to the next length, until the threshold
-is reached.  Doubling starts at half the threshold, and there only at sampled
-positions: each string of full length looks at the half-length strings in it and
-takes the one with the smallest hash.  Equal strings take the same one, so a
-string can only repeat if its sample does.
+Strings are named by hashes, and a longer string by the names of the shorter ones
+that cover it.  Spark groups the names; what is unique is settled, the rest goes on
+to the next length, until the threshold is reached.
+
+Doubling starts at half the threshold, and there only at sampled positions: each
+string of full length looks at the half-length strings in it and takes the one with
+the smallest hash.  Equal strings take the same one, so a string can only repeat if
+its sample does.  Neighbours that take the same sample form a run, and the next
+round names whole runs: where a run repeats, so do all strings in it.  Only where a
+sample stands in differing runs does the last round name single strings, once for
+each different run.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm.frames import table, whole
+from mailyard.session import stage
 
 LENGTH = 200
 
@@ -28,6 +33,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64(0xFFFFFF)
 # Texts are named in stretches, so that memory doesn't grow with a text.
 STRETCH = 1 << 20
+# Rows that leave a task at once.
+BATCH = 1 << 17
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -69,65 +76,143 @@ def stretches(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]
         yield start, data[start : start + STRETCH + length - 1]
 
 
+def half_of(length: int) -> int:
+    """The length at which doubling starts: two such strings cover one of full length."""
+    return -(-length // 2)
+
+
 def half_names(part: np.ndarray, names: Names, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Names of all half-length strings, and for each full string the place of its sample."""
-    half = length // 2
+    half = half_of(length)
     found = names.of(part, half)
     keys = (found & ~PLACE) | np.arange(len(found), dtype=np.uint64)
     return found, (smallest_in_windows(keys, length - half + 1) & PLACE).astype(np.int64)
 
 
+def runs_of(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal samples start, and how many strings each has."""
+    starts = np.flatnonzero(np.r_[True, samples[1:] != samples[:-1]])
+    return starts, np.diff(np.r_[starts, len(samples)])
+
+
 def bytes_of(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8)
 
 
-def sampled_names(texts: DataFrame, length: int) -> DataFrame:
-    """Names of the sampled half-length strings of each text (text_key, name, times).
+def from_stretches(
+    texts: DataFrame, length: int, columns: list[str], find: Callable[..., list[np.ndarray]], known: str | None = None
+) -> DataFrame:
+    """row_key and the long ``columns`` that ``find`` makes of every stretch of every text.
 
-    A sample counts once for every place it has in the text.
+    ``find`` gets the names, where the stretch starts, its bytes and the text's value
+    in column ``known``.  Results leave in batches of about ``BATCH`` rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = Names()
+        names = Names(STRETCH + 4 * length)
         for batch in batches:
-            for key, text in zip(batch.column("text_key"), batch.column("text")):
-                for _, part in stretches(bytes_of(text), length):
-                    found, samples = half_names(part, names, length)
-                    unique, times = np.unique(found[np.unique(samples)].view(np.int64), return_counts=True)
-                    keys = pa.repeat(key, len(unique))
-                    yield pa.RecordBatch.from_arrays([keys, unique, times], ["text_key", "name", "times"])
+            found: list[list[np.ndarray]] = []
+            rows: list[np.ndarray] = []
 
-    return texts.mapInArrow(run, "text_key binary, name long, times long")
+            def collected() -> pa.RecordBatch:
+                keys = batch.column("row_key").take(pa.array(np.concatenate(rows)))
+                values = [pa.array(np.concatenate(column)) for column in zip(*found)]
+                return pa.RecordBatch.from_arrays([keys, *values], ["row_key", *columns])
 
+            waiting = 0
+            for i, text in enumerate(batch.column("text")):
+                of_text = batch.column(known)[i].values if known else None
+                for start, part in stretches(bytes_of(text), length):
+                    found.append([x.view(np.int64) for x in find(names, start, part, of_text)])
+                    rows.append(np.full(len(found[-1][0]), i))
+                    waiting += len(rows[-1])
+                    if waiting >= BATCH:
+                        yield collected()
+                        found, rows, waiting = [], [], 0
+            if waiting:
+                yield collected()
 
-def doubled_names(texts: DataFrame, length: int) -> DataFrame:
-    """Names (first, second) and place of each full-length string whose sample is in ``repeated``."""
+    return texts.mapInArrow(run, ", ".join(["row_key binary", *(f"{c} long" for c in columns)]))
+
+
+def sampled_names(texts: DataFrame, length: int) -> DataFrame:
+    """Names of the sampled half-length strings of each text (row_key, name), once for each place."""
+
+    def find(names: Names, start: int, part: np.ndarray, _: None) -> list[np.ndarray]:
+        found, samples = half_names(part, names, length)
+        return [found[samples[runs_of(samples)[0]]]]
+
+    return from_stretches(texts, length, ["name"], find)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = Names()
-        for batch in batches:
-            for key, text, repeated in zip(*(batch.column(c) for c in ("text_key", "text", "repeated"))):
-                known = repeated.values.to_numpy()
-                for start, part in stretches(bytes_of(text), length):
-                    found, samples = half_names(part, names, length)
-                    open_ = np.flatnonzero(np.isin(found[samples].view(np.int64), known))
-                    first, second = found[open_].view(np.int64), found[open_ + length - length // 2].view(np.int64)
-                    keys = pa.repeat(key, len(open_))
-                    yield pa.RecordBatch.from_arrays(
-                        [keys, first, second, open_ + start], ["text_key", "first", "second", "place"]
-                    )
 
-    return texts.mapInArrow(run, "text_key binary, first long, second long, place long")
+def run_names(texts: DataFrame, length: int) -> DataFrame:
+    """Runs whose sample is in ``repeated``: place, width, and their name (sample, first, second).
+
+    The strings at the start, at the sample and at the end cover a run, so together
+    with their distances they name it.
+    """
+
+    def find(names: Names, start: int, part: np.ndarray, repeated: pa.Array) -> list[np.ndarray]:
+        found, samples = half_names(part, names, length)
+        places, widths = runs_of(samples)
+        open_ = np.isin(found[samples[places]].view(np.int64), repeated.to_numpy())
+        places, widths = places[open_], widths[open_]
+        at = samples[places]
+        distances = ((at - places) * (length + 1) + widths).astype(np.uint64)
+        last = found[places + widths - 1 + length - half_of(length)]
+        return [places + start, widths, found[at], found[places] + distances * MIX, last]
+
+    return from_stretches(texts, length, ["place", "width", "sample", "first", "second"], find, "repeated")
+
+
+def string_names(texts: DataFrame, length: int) -> DataFrame:
+    """Place and name (first, second) of each full-length string of the runs in ``split``."""
+
+    def find(names: Names, start: int, part: np.ndarray, split: pa.Array) -> list[np.ndarray]:
+        places, widths = (split.field(c).to_numpy() for c in ("place", "width"))
+        here = (places >= start) & (places < start + STRETCH)
+        places, widths = places[here] - start, widths[here]
+        if not len(places):
+            return [np.empty(0, np.int64)] * 3
+        each = np.repeat(places - np.cumsum(widths) + widths, widths) + np.arange(widths.sum())
+        found = names.of(part, half_of(length))
+        return [each + start, found[each], found[each + length - half_of(length)]]
+
+    return from_stretches(texts, length, ["place", "first", "second"], find, "split")
 
 
-def covered(places: np.ndarray, size: int, length: int) -> np.ndarray:
-    """Which bytes the strings of ``length`` at these places cover."""
-    change = np.zeros(size + 1, np.int64)
+def covered(places: np.ndarray, widths: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Which bytes the strings of ``length`` in these runs cover."""
+    change = np.zeros(size + 1, np.int32)
     np.add.at(change, places, 1)
-    np.add.at(change, places + length, -1)
+    np.add.at(change, places + widths - 1 + length, -1)
     return np.cumsum(change[:-1]) > 0
 
 
+def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+    """row_key, place and width of runs of strings that all start somewhere else too.
+
+    ``texts`` has row_key and text.  Each round is stored in the shared checkpoint folder.
+    """
+    samples = stage(sampled_names(texts, length), "samples")
+    repeated = samples.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
+    open_ = samples.join(repeated, "name").groupBy("row_key").agg(F.collect_set("name").alias("repeated"))
+
+    runs = stage(run_names(texts.join(open_, "row_key"), length), "runs")
+    name = ["sample", "first", "second"]
+    one = F.xxhash64("row_key", "place")
+    different = runs.groupBy(*name).agg(F.count("*").alias("times"), F.min(one).alias("one"))
+    differing = different.groupBy("sample").agg(F.count("*").alias("kinds")).where("kinds > 1").select("sample")
+    whole_runs = runs.join(different.where("times > 1").select(*name), name).select("row_key", "place", "width")
+
+    to_split = runs.join(differing, "sample").join(different.select(*name, "one"), name).where(one == F.col("one"))
+    split = to_split.groupBy("row_key").agg(F.collect_list(F.struct("place", "width")).alias("split"))
+    strings = stage(string_names(texts.join(split, "row_key"), length), "strings")
+    twice = strings.groupBy("first", "second").agg(F.count("*").alias("times")).where("times > 1").drop("times")
+    single = strings.join(twice, ["first", "second"]).select("row_key", "place", F.lit(1).cast("long").alias("width"))
+    return whole_runs.union(single)
+
+
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH
 ) -> DataFrame:
@@ -136,29 +221,28 @@ def remove_repeats(
     Texts are read as UTF-8; strings do not cross texts, may overlap, and are
     judged on the texts as they come in.  Of a repeated text all rows lose the
     passage, the first one too.  Null texts count as empty and texts shorter than
-    ``length`` stay whole.  Other columns are ignored; an empty table gives an empty
-    result.
+    ``length`` stay whole.  Very long texts are named stretch by stretch and treated
+    like others.  Other columns are ignored; an empty table gives an empty result.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256 and
     kept (the remaining bytes).
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), whole(F.col(text_col)).alias("text")).withColumn(
-        "text_key", F.unhex(F.md5("text"))
-    )
-    keyed = texts.select("text_key", "text")
-    samples = sampled_names(keyed, length)
-    repeated = samples.groupBy("name").agg(F.sum("times").alias("times")).where("times > 1").select("name")
-    to_double = samples.join(repeated, "name").groupBy("text_key").agg(F.collect_set("name").alias("repeated"))
-    doubled = doubled_names(keyed.join(to_double, "text_key"), length)
-    twice = doubled.groupBy("first", "second").agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    places = doubled.join(twice, ["first", "second"]).groupBy("text_key").agg(F.collect_set("place").alias("places"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), whole(F.col(text_col)).alias("text"))
+    # Copies of a text have keys of their own, so that they don't meet in one task.
+    row = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit(":"), F.col("text"))
+    texts = texts.withColumn("row_key", F.unhex(F.md5(row)))
+    runs = repeated_runs(texts.select("row_key", "text"), length)
+    gone_runs = runs.groupBy("row_key").agg(F.collect_set(F.struct("place", "width")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, found in zip(batch.column("text"), batch.column("places")):
+            for text, found in zip(batch.column("text"), batch.column("runs")):
                 data = bytes_of(text)
-                gone = covered(found.values.to_numpy() if found.is_valid else np.empty(0, np.int64), len(data), length)
+                gone = np.zeros(len(data), bool)
+                if found.is_valid:
+                    places, widths = (found.values.field(c).to_numpy() for c in ("place", "width"))
+                    gone = covered(places, widths, len(data), length)
                 kept = data[~gone].tobytes()
                 starts = np.count_nonzero(gone[1:] & ~gone[:-1]) + bool(len(gone) and gone[0])
                 rows.append((len(data), int(gone.sum()), int(starts), hashlib.sha256(kept).hexdigest(), kept))
@@ -169,7 +253,7 @@ def remove_repeats(
                 )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(places, "text_key", "left").mapInArrow(
+    return texts.join(gone_runs, "row_key", "left").mapInArrow(
         run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 

@@ -1,8 +1,10 @@
 """Tokens, fingerprints, passages and licenses; all texts are made up for the tests."""
 
 import hashlib
+import random
 from collections import Counter
 
+import pytest
 import tiktoken
 
 from mailyard.llm import byte_bpe, licenses, merkle, repeated_passages
@@ -78,19 +80,56 @@ def test_edits_are_located(spark):
     assert [tuple(p) for p in places.first().p] == [(0, 1)]
 
 
+def without_repeats(rows, length):
+    """Counts (doc_id, bytes removed, runs removed, rest) from a plain count of all strings."""
+    texts = [(text or "").encode() for _, text in rows]
+    starts = Counter(hash(t[i : i + length]) for t in texts for i in range(len(t) - length + 1))
+    want = Counter()
+    for (i, _), t in zip(rows, texts):
+        gone = bytearray(len(t))
+        for s in range(len(t) - length + 1):
+            if starts[hash(t[s : s + length])] > 1:
+                gone[s : s + length] = b"\1" * length
+        rest = bytes(b for b, out in zip(t, gone) if not out)
+        want[i, sum(gone), len(gone.replace(b"\0", b" ").split()), rest] += 1
+    return want
+
+
+def removed(docs, length):
+    got = repeated_passages.remove_repeats(docs, length=length).collect()
+    return Counter((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in got)
+
+
 def test_passages_that_repeat_are_removed(documents):
     passage = "".join(chr(97 + i * i % 26) + str(i) for i in range(80))
     rows = [(1, "start " + passage + " end"), (2, passage + "é"), (3, "only here " * 3), (4, None), (5, "ab" * 150)]
-    rows.append((5, "ab" * 150))
-    texts = [(text or "").encode() for _, text in rows]
-    starts = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
-    want = []
-    for (i, _), t in zip(rows, texts):
-        gone = {p for s in range(len(t) - 199) if starts[t[s : s + 200]] > 1 for p in range(s, s + 200)}
-        want.append((i, len(gone), bytes(b for p, b in enumerate(t) if p not in gone)))
-    got = repeated_passages.remove_repeats(documents(*rows)).collect()
-    assert Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in got) == Counter(want)
-    assert sum(n for _, n, _ in want) > 1000
+    rows += [(5, "ab" * 150), (None, passage), (6, "")]
+    want = without_repeats(rows, 200)
+    assert removed(documents(*rows), 200) == want
+    assert sum(n * times for (_, n, _, _), times in want.items()) > 1000
+    assert removed(documents(), 200) == Counter()
+
+
+@pytest.mark.parametrize("length", [20, 31])
+def test_passages_of_edited_copies(documents, length):
+    made = random.Random(length)
+    letters = lambda n: "".join(made.choice("abcd") for _ in range(n))
+    passages = [letters(made.randrange(10, 300)) for _ in range(12)]
+    rows = []
+    for i in range(300):
+        text = list("".join(made.choice([letters(15), made.choice(passages)]) for _ in range(6)))
+        for _ in range(made.randrange(8)):
+            text[made.randrange(len(text))] = made.choice("abcdé")
+        rows.append((i, "".join(text)))
+    assert removed(documents(*rows), length) == without_repeats(rows, length)
+
+
+def test_passages_of_a_very_long_text(documents):
+    made = random.Random(5)
+    text = "".join(made.choice("abcdefgh") for _ in range(repeated_passages.STRETCH + 5000))
+    edge = repeated_passages.STRETCH
+    rows = [(1, text), (2, "x" + text[edge - 700 : edge + 400] + "y"), (3, text[-250:])]
+    assert removed(documents(*rows), 200) == without_repeats(rows, 200)
 
 
 def test_licenses_are_told_apart(documents):
