@@ -8,15 +8,17 @@ Doubling starts at half the threshold, and there only at sampled positions: each
 string of full length looks at the half-length strings in it and takes the one with
 the smallest hash.  Equal strings take the same one, so a string can only repeat if
 its sample does.  Neighbours that take the same sample form a run, and the next
-round names whole runs: where a run repeats, so do all strings in it.  Only where a
-sample stands in differing runs does the last round name single strings, once for
-each different run.
+round names whole runs: where a run repeats, so do all strings in it.  Where a
+sample stands in differing runs, these are cut into shorter ones, whose strings have
+more in common, and at last into single strings.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ PLACE = np.uint64(0xFFFFFF)
 STRETCH = 1 << 20
 # Rows that leave a task at once.
 BATCH = 1 << 17
+RUN = ["place", "width", "at", "core", "first", "second"]
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -145,12 +148,20 @@ def sampled_names(texts: DataFrame, length: int) -> DataFrame:
     return from_stretches(texts, length, ["name"], find)
 
 
-def run_names(texts: DataFrame, length: int) -> DataFrame:
-    """Runs whose sample is in ``repeated``: place, width, and their name (sample, first, second).
+def named(
+    found: np.ndarray, core: np.ndarray, places: np.ndarray, widths: np.ndarray, at: np.ndarray, length: int
+) -> list[np.ndarray]:
+    """Names (core, first, second) of runs of strings around the samples ``at``.
 
-    The strings at the start, at the sample and at the end cover a run, so together
-    with their distances they name it.
+    A core is what all strings of a run share.  With the half-length strings at the start and
+    at the end it covers the run, so together with their distances they name it.
     """
+    distances = ((at - places) * (length + 1) + widths).astype(np.uint64)
+    return [core, found[places] + distances * MIX, found[places + widths - 1 + length - half_of(length)]]
+
+
+def run_names(texts: DataFrame, length: int) -> DataFrame:
+    """Place, width, sample and name of all runs whose sample is in ``repeated``."""
 
     def find(names: Names, start: int, part: np.ndarray, repeated: pa.Array) -> list[np.ndarray]:
         found, samples = half_names(part, names, length)
@@ -158,27 +169,35 @@ def run_names(texts: DataFrame, length: int) -> DataFrame:
         open_ = np.isin(found[samples[places]].view(np.int64), repeated.to_numpy())
         places, widths = places[open_], widths[open_]
         at = samples[places]
-        distances = ((at - places) * (length + 1) + widths).astype(np.uint64)
-        last = found[places + widths - 1 + length - half_of(length)]
-        return [places + start, widths, found[at], found[places] + distances * MIX, last]
+        return [places + start, widths, at + start, *named(found, found[at], places, widths, at, length)]
 
-    return from_stretches(texts, length, ["place", "width", "sample", "first", "second"], find, "repeated")
+    return from_stretches(texts, length, RUN, find, "repeated")
 
 
-def string_names(texts: DataFrame, length: int) -> DataFrame:
-    """Place and name (first, second) of each full-length string of the runs in ``split``."""
+def shorter_run_names(texts: DataFrame, length: int, size: int) -> DataFrame:
+    """Place, width, sample and name of the runs in ``split``, cut into runs of up to ``size`` strings.
+
+    Cuts stand at fixed distances from the sample, so equal strings come into runs with equal
+    cores, which are longer than those before.
+    """
 
     def find(names: Names, start: int, part: np.ndarray, split: pa.Array) -> list[np.ndarray]:
-        places, widths = (split.field(c).to_numpy() for c in ("place", "width"))
+        places, widths, at = (split.field(c).to_numpy() for c in ("place", "width", "at"))
         here = (places >= start) & (places < start + STRETCH)
-        places, widths = places[here] - start, widths[here]
+        places, widths, at = places[here] - start, widths[here], at[here] - start
         if not len(places):
-            return [np.empty(0, np.int64)] * 3
+            return [np.empty(0, np.int64)] * len(RUN)
         each = np.repeat(places - np.cumsum(widths) + widths, widths) + np.arange(widths.sum())
+        of_each = np.repeat(at, widths)
+        # The last place that a whole run of this size has.
+        ends = of_each - (of_each - each) // size * size
+        starts, widths = runs_of(ends + of_each * (length + 1))
+        places, at, ends = each[starts], of_each[starts], ends[starts]
         found = names.of(part, half_of(length))
-        return [each + start, found[each], found[each + length - half_of(length)]]
+        core = found[ends] * MIX + found[ends - size + 1 + length - half_of(length)]
+        return [places + start, widths, at + start, *named(found, core, places, widths, at, length)]
 
-    return from_stretches(texts, length, ["place", "first", "second"], find, "split")
+    return from_stretches(texts, length, RUN, find, "split")
 
 
 def covered(places: np.ndarray, widths: np.ndarray, size: int, length: int) -> np.ndarray:
@@ -189,6 +208,22 @@ def covered(places: np.ndarray, widths: np.ndarray, size: int, length: int) -> n
     return np.cumsum(change[:-1]) > 0
 
 
+def judged(runs: DataFrame) -> DataFrame:
+    """row_key, place, width and at of runs that aren't settled as unique.
+
+    ``repeats`` marks runs that stand somewhere else too.  Of runs with equal cores that
+    differ otherwise, one of each kind is marked ``split``: parts of them may be equal.
+    """
+    name = ["core", "first", "second"]
+    one = F.xxhash64("row_key", "place")
+    kinds = runs.groupBy(*name).agg(F.count("*").alias("times"), F.min(one).alias("one"))
+    counts = kinds.groupBy("core").agg(F.count("*").alias("kinds"))
+    known = kinds.join(counts, "core").where("times > 1 or kinds > 1")
+    repeats, split = F.col("times") > 1, (F.col("kinds") > 1) & (F.col("one") == one)
+    marked = runs.join(known, name).select("row_key", "place", "width", "at", repeats.alias("repeats"), split.alias("split"))
+    return stage(marked.where("repeats or split"), "judged")
+
+
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """row_key, place and width of runs of strings that all start somewhere else too.
 
@@ -197,20 +232,12 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     samples = stage(sampled_names(texts, length), "samples")
     repeated = samples.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
     open_ = samples.join(repeated, "name").groupBy("row_key").agg(F.collect_set("name").alias("repeated"))
-
-    runs = stage(run_names(texts.join(open_, "row_key"), length), "runs")
-    name = ["sample", "first", "second"]
-    one = F.xxhash64("row_key", "place")
-    different = runs.groupBy(*name).agg(F.count("*").alias("times"), F.min(one).alias("one"))
-    differing = different.groupBy("sample").agg(F.count("*").alias("kinds")).where("kinds > 1").select("sample")
-    whole_runs = runs.join(different.where("times > 1").select(*name), name).select("row_key", "place", "width")
-
-    to_split = runs.join(differing, "sample").join(different.select(*name, "one"), name).where(one == F.col("one"))
-    split = to_split.groupBy("row_key").agg(F.collect_list(F.struct("place", "width")).alias("split"))
-    strings = stage(string_names(texts.join(split, "row_key"), length), "strings")
-    twice = strings.groupBy("first", "second").agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    single = strings.join(twice, ["first", "second"]).select("row_key", "place", F.lit(1).cast("long").alias("width"))
-    return whole_runs.union(single)
+    rounds = [judged(stage(run_names(texts.join(open_, "row_key"), length), "runs"))]
+    for size in (isqrt(half_of(length)), 1):
+        split = rounds[-1].where("split").groupBy("row_key")
+        split = split.agg(F.collect_list(F.struct("place", "width", "at")).alias("split"))
+        rounds.append(judged(stage(shorter_run_names(texts.join(split, "row_key"), length, size), "runs")))
+    return reduce(DataFrame.union, [r.where("repeats").select("row_key", "place", "width") for r in rounds])
 
 
 def remove_repeats(
