@@ -168,3 +168,22 @@ def test_stream_batch_replayed_after_crash_adds_nothing(spark, base, scratch_dir
     assert landed(S.landed_rows(spark, wh)) == landed(S.landed_rows(spark, whole))
     ledger = [(r.ledger_name, r.file_name) for r in spark.read.parquet(wh.ledger).collect()]
     assert len(ledger) == len(set(ledger))
+
+
+def test_stream_reads_a_mailbox_stored_as_a_folder(spark, base, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    os.makedirs(f"{tables}/mail_messages.parquet")
+    for name in ("report_feeds", "ledger_lines", "remote_files", "bundle_name_map"):
+        os.symlink(f"{base}/{name}.parquet", f"{tables}/{name}.parquet")
+    split_mailbox(base, f"{tables}/mail_messages.parquet", 2)
+    whole = Warehouse(f"{scratch_dir}/whole")
+    one_batch(spark, base, whole, 1)
+    want = landed(S.landed_rows(spark, whole))
+    assert landed(S.ingest_stream(spark, tables)) == want
+    assert sum(want.values()) > 0
+
+
+def test_stream_over_an_empty_folder_lands_nothing(spark, base, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    os.makedirs(f"{tables}/mail_messages.parquet")
+    assert S.ingest_stream(spark, tables).count() == 0
