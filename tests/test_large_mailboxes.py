@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from mailyard.plans import mailbox
 from mailyard.plans.ingest import IngestRun
 from mailyard.sources import decode, mail
 
@@ -61,3 +62,9 @@ def test_archive_members_leave_a_worker_by_size():
     batch = pa.RecordBatch.from_pydict({"url": list("abcd"), "content": [packed.getvalue()] * 4})
     run = decode.unzip_members(Archives(), "content")
     assert [b.num_rows for b in run(iter([batch]))] == [2, 2]
+
+
+@pytest.mark.parametrize("job", [mailbox.decode_by_type, mailbox.project_rename])
+def test_mails_are_parsed_before_their_files_are_decoded(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # the decoder
